@@ -26,10 +26,20 @@ LANDING_SCHEMAS = {
 LANDING_KEY = ["file_name", "landed_at"]
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the session can run at
+    once (one unsplittable row group, say) over all task slots.  A landing
+    table of many files already scans in parallel and is left alone."""
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def read_landing(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Read one landing table from ``folder`` with its declared columns."""
     df = spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet")
-    return df.select([F.col(f.name).cast(f.dataType) for f in LANDING_SCHEMAS[table].fields])
+    return spread(df.select([F.col(f.name).cast(f.dataType) for f in LANDING_SCHEMAS[table].fields]))
 
 
 def read_feed(spark: SparkSession, folder: str, entity: str) -> DataFrame:
