@@ -233,3 +233,13 @@ def revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 def month_end_revenue_restatement(spark: SparkSession, folder: str) -> DataFrame:
     wh = _wh(spark, folder)
     return audit.month_end_revenue_restatement(wh.raw_orders(dedupe=False), wh.orders(keep_order=True))
+
+
+def sales_overview_joined_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    return sales.sales_overview_joined_calendar(spark, _wh(spark, folder).orders(), CALENDAR_START, CALENDAR_DAYS)
+
+
+def churn_propensity(spark: SparkSession, folder: str) -> DataFrame:
+    from shopledger.plans.churn import churn_scores
+    wh = _wh(spark, folder)
+    return churn_scores(wh.orders(), wh.customers())
