@@ -11,7 +11,9 @@ from __future__ import annotations
 
 from importlib import resources
 
-_USES_CURRENT_ORDERS = "-- uses: current_orders"
+# A query's first line may list the shared fragments it reads, each bound to a short name.
+_USES = "-- uses:"
+FRAGMENTS = {"current_orders": "f", "current_customers": "c"}
 
 
 def _text(name: str) -> str:
@@ -21,15 +23,17 @@ def _text(name: str) -> str:
 def reference_sql(name: str) -> str:
     """Complete SQL for job ``name``."""
     body = _text(name)
-    if not body.startswith(_USES_CURRENT_ORDERS):
+    if not body.startswith(_USES):
         return body
-    query = body[len(_USES_CURRENT_ORDERS):].lstrip()
-    head = f"WITH f AS (\n{_text('current_orders')}\n)"
+    first, _, query = body.partition("\n")
+    used = [u.strip() for u in first[len(_USES):].split(",")]
+    ctes = ",\n".join(f"{FRAGMENTS[u]} AS (\n{_text(u)}\n)" for u in used)
+    query = query.lstrip()
     if query[:4].upper() == "WITH":
-        return f"{head},\n{query[4:].lstrip()}"
-    return f"{head}\n{query}"
+        return f"WITH {ctes},\n{query[4:].lstrip()}"
+    return f"WITH {ctes}\n{query}"
 
 
 def available() -> list[str]:
     names = [p.name[:-4] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql")]
-    return sorted(n for n in names if n != "current_orders")
+    return sorted(n for n in names if n not in FRAGMENTS)

@@ -1,0 +1,7 @@
+-- uses: current_orders, current_customers
+SELECT CASE WHEN c.age < 25 THEN '18-24' WHEN c.age < 35 THEN '25-34' WHEN c.age < 45 THEN '35-44'
+            WHEN c.age < 55 THEN '45-54' ELSE '55+' END AS customer_age_bracket,
+       CAST(SUM(f.cents) AS DOUBLE) / 100 AS total_spend,
+       CAST((2 * SUM(f.cents) + COUNT(*)) // (2 * COUNT(*)) AS DOUBLE) / 100 AS avg_spend
+FROM f JOIN c ON f.customer_id = c.customer_id
+GROUP BY 1

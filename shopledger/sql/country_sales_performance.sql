@@ -1,0 +1,17 @@
+-- uses: current_orders, current_customers
+WITH per AS (
+  SELECT c.country, COUNT(DISTINCT f.customer_id) AS buyers, COUNT(*) AS n, SUM(f.cents) AS cents
+  FROM f JOIN c ON f.customer_id = c.customer_id
+  GROUP BY c.country
+)
+SELECT country,
+       buyers AS total_customers,
+       n AS total_transactions,
+       CAST((2 * cents + n) // (2 * n) AS DOUBLE) / 100 AS avg_order_value,
+       CAST(cents AS DOUBLE) / 100 AS total_revenue,
+       CAST((20000 * buyers + SUM(buyers) OVER ()) // (2 * SUM(buyers) OVER ()) AS DOUBLE) / 100
+         AS percentage_total_customers,
+       CAST((20000 * cents + SUM(cents) OVER ()) // (2 * SUM(cents) OVER ()) AS DOUBLE) / 100
+         AS percentage_total_revenue,
+       CAST(RANK() OVER (ORDER BY cents DESC) AS BIGINT) AS revenue_rank
+FROM per

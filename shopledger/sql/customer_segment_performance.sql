@@ -1,0 +1,10 @@
+-- uses: current_orders, current_customers
+SELECT c.customer_type AS customer_segment,
+       COUNT(*) AS total_transactions,
+       COUNT(DISTINCT f.customer_id) AS unique_customers,
+       CAST((2 * SUM(f.cents) + COUNT(*)) // (2 * COUNT(*)) AS DOUBLE) / 100 AS avg_order_value,
+       CAST(SUM(f.cents) AS DOUBLE) / 100 AS total_revenue,
+       CAST((2 * SUM(f.cents) + COUNT(DISTINCT f.customer_id)) // (2 * COUNT(DISTINCT f.customer_id)) AS DOUBLE) / 100
+         AS revenue_per_customer
+FROM f JOIN c ON f.customer_id = c.customer_id
+GROUP BY c.customer_type

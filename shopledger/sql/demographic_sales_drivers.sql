@@ -1,0 +1,7 @@
+-- uses: current_customers
+SELECT country, gender, customer_type,
+       COUNT(DISTINCT customer_id) AS total_customers,
+       CAST((200 * SUM(total_purchases) + COUNT(total_purchases)) // (2 * COUNT(total_purchases)) AS DOUBLE) / 100
+         AS avg_total_purchases
+FROM c
+GROUP BY country, gender, customer_type

@@ -1,0 +1,7 @@
+-- uses: current_orders, current_customers
+SELECT c.customer_id, c.name AS customer_name
+FROM c
+WHERE EXISTS (SELECT 1 FROM f WHERE f.customer_id = c.customer_id)
+  AND NOT EXISTS (SELECT 1 FROM f
+                  WHERE f.customer_id = c.customer_id
+                    AND f.transaction_date >= (SELECT MAX(transaction_date) FROM f) - 90)
