@@ -13,7 +13,7 @@ from importlib import resources
 
 # A query's first line may list the shared fragments it reads, each bound to a short name.
 _USES = "-- uses:"
-FRAGMENTS = {"current_orders": "f", "current_customers": "c"}
+FRAGMENTS = {"current_orders": "f", "current_customers": "c", "current_products": "p"}
 
 
 def _text(name: str) -> str:

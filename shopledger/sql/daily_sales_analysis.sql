@@ -1,0 +1,10 @@
+-- uses: current_orders, current_customers, current_products
+SELECT f.transaction_date, f.product_id, p.name AS product_name, p.category AS product_category,
+       f.customer_id, c.customer_type,
+       CAST(SUM(f.quantity) AS BIGINT) AS total_quantity,
+       CAST(SUM(f.cents) AS DOUBLE) / 100 AS total_sales,
+       COUNT(*) AS num_transactions,
+       CASE WHEN SUM(f.quantity) <> 0 THEN CAST(SUM(f.cents) AS DOUBLE) / 100 / SUM(f.quantity) END AS avg_price_per_unit,
+       CAST(SUM(f.cents) AS DOUBLE) / 100 / COUNT(*) AS avg_transaction_value
+FROM f JOIN p ON f.product_id = p.product_id JOIN c ON f.customer_id = c.customer_id
+GROUP BY f.transaction_date, f.product_id, p.name, p.category, f.customer_id, c.customer_type
