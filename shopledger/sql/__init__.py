@@ -20,8 +20,30 @@ def _text(name: str) -> str:
     return resources.files(__package__).joinpath(f"{name}.sql").read_text()
 
 
+# Jobs stated as a query over another job's reference result, named ``base``.
+DERIVED = {
+    "top_growing_products": ("product_revenue_growth",
+                             "SELECT * FROM base WHERE product_status = 'Growing'"),
+    "top_declining_products": ("product_revenue_growth",
+                               "SELECT * FROM base WHERE product_status = 'Declining'"),
+    "rfm_revenue_concentration": ("rfm_segmentation", """
+        SELECT customer_segment,
+               CAST(SUM(mc) AS DOUBLE) / 100 AS segment_revenue,
+               COUNT(*) AS customers,
+               CAST((20000 * COUNT(*) + SUM(COUNT(*)) OVER ()) // (2 * SUM(COUNT(*)) OVER ()) AS DOUBLE) / 100
+                 AS customer_segment_pct,
+               CAST((20000 * SUM(mc) + SUM(SUM(mc)) OVER ()) // (2 * SUM(SUM(mc)) OVER ()) AS DOUBLE) / 100
+                 AS revenue_pct
+        FROM (SELECT *, CAST(round(monetary * 100) AS HUGEINT) AS mc FROM base)
+        GROUP BY customer_segment"""),
+}
+
+
 def reference_sql(name: str) -> str:
     """Complete SQL for job ``name``."""
+    if name in DERIVED:
+        inner, outer = DERIVED[name]
+        return f"WITH base AS ({reference_sql(inner)})\n{outer.strip()}"
     body = _text(name)
     if not body.startswith(_USES):
         return body
@@ -36,4 +58,4 @@ def reference_sql(name: str) -> str:
 
 def available() -> list[str]:
     names = [p.name[:-4] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql")]
-    return sorted(n for n in names if n not in FRAGMENTS)
+    return sorted([n for n in names if n not in FRAGMENTS] + list(DERIVED))

@@ -1,0 +1,11 @@
+-- uses: current_orders, current_customers, current_products
+SELECT f.customer_id, c.customer_type, f.product_id, p.name AS product_name, p.category AS product_category,
+       CAST(date_trunc('month', f.transaction_date) AS DATE) AS purchase_month,
+       COUNT(*) AS purchase_count,
+       CAST(SUM(f.quantity) AS BIGINT) AS total_quantity,
+       CAST(SUM(f.cents) AS DOUBLE) / 100 AS total_spent,
+       CAST(SUM(f.cents) AS DOUBLE) / 100 / COUNT(*) AS avg_purchase_amount,
+       CAST(date_diff('day', MIN(f.transaction_date), MAX(f.transaction_date)) AS INTEGER)
+         AS days_between_first_last_purchase
+FROM f JOIN c ON f.customer_id = c.customer_id JOIN p ON f.product_id = p.product_id
+GROUP BY f.customer_id, c.customer_type, f.product_id, p.name, p.category, 6

@@ -1,0 +1,5 @@
+-- uses: current_orders, current_customers, current_products
+SELECT f.transaction_id, f.customer_id, f.product_id, f.transaction_date, f.total_amount,
+       c.customer_id IS NULL AS missing_customer, p.product_id IS NULL AS missing_product
+FROM f LEFT JOIN c ON f.customer_id = c.customer_id LEFT JOIN p ON f.product_id = p.product_id
+WHERE c.customer_id IS NULL OR p.product_id IS NULL
