@@ -10,9 +10,7 @@ from shopledger import schemas
 from shopledger.functions.money import as_double, money, money_sum
 from shopledger.plans.warehouse import (Warehouse, clean_customers, clean_orders, clean_products,
                                         passes_order_rules)
-from shopledger.sources.customers import customer_rejects
 from shopledger.sources.landing import is_selected, select_files
-from shopledger.sources.products import product_rejects
 
 ORDER = schemas.LANDING_ORDER
 
