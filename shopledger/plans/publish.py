@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopledger.plans import customers, products, refresh, sales
+from shopledger.plans import customers, products, refresh, sales, tables
 from shopledger.session import scratch_path
 
 CALENDAR_START, CALENDAR_DAYS, RFM_AS_OF = "2020-01-01", 1461, "2023-12-31"
@@ -49,16 +49,18 @@ def mart_builders(f: DataFrame, c: DataFrame, p: DataFrame) -> dict[str, Callabl
 
 
 def publish(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Rewrite ``marts/<name>`` for every mart from the published star schema;
-    returns one row per mart with its row count."""
-    star = f"{warehouse}/star"
-    f = spark.read.parquet(f"{star}/fact_orders")
-    c = spark.read.parquet(f"{star}/dim_customer")
-    p = spark.read.parquet(f"{star}/dim_product")
+    """Publish a new version of ``marts/<name>`` for every mart from the
+    published star schema; returns one row per mart with its row count."""
+    f = refresh.star_table(spark, warehouse, "fact_orders")
+    c = refresh.star_table(spark, warehouse, "dim_customer")
+    p = refresh.star_table(spark, warehouse, "dim_product")
     report = None
     for name, build in mart_builders(f, c, p).items():
-        path = f"{warehouse}/marts/{name}"
-        build().write.mode("overwrite").parquet(path)
+        table, unit = f"{warehouse}/marts/{name}", tables.new_unit_id()
+        tables.write_unit(build(), table, "rows", unit)
+        tables.commit(spark, table, {"unit": unit, "loaded_at": None, "rows": None, "rejects": None},
+                      refresh.STAR_COMMIT)
+        path = f"{table}/rows/unit={unit}"
         counted = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("mart"), F.lit(path).alias("path"), "rows")
         report = counted if report is None else report.unionByName(counted)

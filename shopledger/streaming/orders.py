@@ -23,9 +23,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 from shopledger import schemas
-from shopledger.operators.latest import merge_counts, upsert
 from shopledger.plans import tables
-from shopledger.plans.refresh import MERGE_COMMIT, RAW_COMMIT, current_table
+from shopledger.plans.refresh import RAW_COMMIT, current_table, merge_changes
 from shopledger.plans.sales import sales_overview_by_day
 from shopledger.plans.warehouse import clean_orders
 from shopledger.session import scratch_path
@@ -46,6 +45,12 @@ def _unit(batch_id: int) -> str:
     return f"b{batch_id:012d}"
 
 
+def _attempt(batch_id: int) -> str:
+    """A folder name for one attempt at a batch; attempts sort after the
+    batch id and before the next batch."""
+    return f"{_unit(batch_id)}-{tables.new_unit_id()}"
+
+
 def order_landing_stream(spark: SparkSession, source: str, pattern: str = "*.parquet",
                          files_per_batch: int | None = None) -> DataFrame:
     """Landed order rows (``order_rows`` layout) from Parquet files appearing in ``source``."""
@@ -58,9 +63,9 @@ def order_landing_stream(spark: SparkSession, source: str, pattern: str = "*.par
 def ingest_order_batch(batch: DataFrame, batch_id: int, warehouse: str) -> None:
     """Append the landings of one micro-batch that no other batch loaded."""
     spark = batch.sparkSession
-    table, unit = f"{warehouse}/raw/order", _unit(batch_id)
+    table, unit = f"{warehouse}/raw/order", _attempt(batch_id)
     rows = select_files(batch, "order")
-    others = [u for u in tables.units(spark, table) if u != unit]
+    others = [u for u in tables.units(spark, table) if not u.startswith(_unit(batch_id))]
     seen = tables.read_units(spark, table, "landings", others)
     new = rows if seen is None else rows.join(seen, LANDING_KEY, "left_anti")
     tables.write_unit(new.select(*LANDING_KEY).distinct(), table, "landings", unit)
@@ -89,30 +94,18 @@ def raw_order_stream(spark: SparkSession, warehouse: str, files_per_batch: int |
     return reader.parquet(f"{warehouse}/raw/order/rows")
 
 
-def _previous_version(spark: SparkSession, table: str, unit: str) -> DataFrame | None:
-    earlier = [u for u in tables.units(spark, table) if u < unit]
-    return tables.read_units(spark, table, "rows", earlier[-1:]) if earlier else None
-
-
 def merge_order_batch(batch: DataFrame, batch_id: int, warehouse: str, publish_overview: bool) -> None:
-    """Upsert one micro-batch of raw order rows into the current order table."""
+    """Upsert one micro-batch of raw order rows into the current order table,
+    starting from the table as committed before this batch."""
     spark = batch.sparkSession
-    table, unit = f"{warehouse}/current/order", _unit(batch_id)
-    target = _previous_version(spark, table, unit)
-    changes = clean_orders(batch.drop("unit"))
-    if target is None:
-        target = spark.createDataFrame([], changes.withColumn(
-            "last_updated_timestamp", F.localtimestamp()).select(*CURRENT_WITH_ORDER).schema)
-    merged = upsert(target.select(*CURRENT_WITH_ORDER), changes, "transaction_id",
-                    schemas.LANDING_ORDER, F.localtimestamp())
-    obs = Observation(f"merge_{unit}")
-    tables.write_unit(merged.observe(obs, *merge_counts(merged)).select(*CURRENT_WITH_ORDER), table, "rows", unit)
-    counts = obs.get
+    table, unit = f"{warehouse}/current/order", _attempt(batch_id)
+    merge_changes(spark, table, "order", clean_orders(batch.drop("unit")), unit, [],
+                  before_unit=_unit(batch_id))
     if publish_overview:
-        current = tables.read_or_none(spark, f"{table}/rows/unit={unit}")
-        sales_overview_by_day(current).write.mode("overwrite").parquet(f"{warehouse}/overview/unit={unit}")
-    tables.commit(spark, table, {"unit": unit, "runs": [], "merged_at": None,
-                                 "inserted": counts["inserted"], "updated": counts["updated"]}, MERGE_COMMIT)
+        overview = sales_overview_by_day(current_table(spark, warehouse, "order"))
+        tables.write_unit(overview, f"{warehouse}/overview", "rows", unit)
+        tables.commit(spark, f"{warehouse}/overview",
+                      {"unit": unit, "loaded_at": None, "rows": None, "rejects": None}, RAW_COMMIT)
 
 
 def start_order_merge(spark: SparkSession, warehouse: str, publish_overview: bool = False,
@@ -128,8 +121,8 @@ def start_order_merge(spark: SparkSession, warehouse: str, publish_overview: boo
 
 
 def published_overview(spark: SparkSession, warehouse: str) -> DataFrame:
-    versions = tables.units(spark, f"{warehouse}/current/order")
-    return spark.read.parquet(f"{warehouse}/overview/unit={versions[-1]}")
+    versions = tables.units(spark, f"{warehouse}/overview")
+    return tables.read_units(spark, f"{warehouse}/overview", "rows", versions[-1:])
 
 
 def _run(query: StreamingQuery) -> None:

@@ -110,3 +110,24 @@ def test_stream_in_several_batches_equals_batch(spark, workdir):
     # A restart with nothing new adds nothing.
     streams._run(streams.start_order_ingest(spark, source + "/*", wh, files_per_batch=1))
     assert spark.read.parquet(os.path.join(wh, "raw/order/rows")).count() == raw.count()
+
+
+def test_refresh_in_two_steps_rewrites_touched_partitions_only(spark, workdir):
+    full = sf("sf0.001")
+    early = os.path.join(workdir, "early")
+    cutoff = "2023-06-01"
+    for table in ("customer_lines", "product_files", "order_rows"):
+        df = spark.read.parquet(os.path.join(full, f"{table}.parquet"))
+        df.where(F.col("landed_at") < cutoff).coalesce(1).write.parquet(os.path.join(early, f"{table}.parquet"))
+    wh = os.path.join(workdir, "wh")
+    refresh.refresh(spark, early, wh)
+    second = {r["entity"]: r for r in refresh.refresh(spark, full, wh).collect()}
+    assert second["order"]["rows_loaded"] > 0
+    commits = spark.read.parquet(os.path.join(wh, "current/order/commits")).orderBy("unit").collect()
+    all_parts = {p for c in commits for p in c["parts"]}
+    assert 0 < len(commits[-1]["parts"]) < len(all_parts)
+    batch = Warehouse(spark, full)
+    for entity, current in [("order", batch.orders()), ("customer", batch.customers()), ("product", batch.products())]:
+        stored = refresh.current_table(spark, wh, entity).select(*current.columns).drop("last_updated_timestamp")
+        expected = current.drop("last_updated_timestamp")
+        assert stored.exceptAll(expected).count() == 0 and expected.exceptAll(stored).count() == 0
