@@ -7,7 +7,8 @@ through Parquet tables:
   and appends each new landing to the raw order table.
 * :func:`start_order_merge` consumes the raw order table as a change stream
   and upserts every micro-batch into the current order table.
-* The merge can also republish the daily sales overview after each batch.
+* The merge can also republish the daily sales overview after each batch,
+  re-aggregating only the sales months the batch touched.
 
 Micro-batches write to folders named after the batch id and commit after
 the write, so a batch replayed after a restart rewrites the same folder
@@ -23,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 from shopledger import schemas
+from shopledger.operators.placement import order_part
 from shopledger.plans import tables
 from shopledger.plans.refresh import RAW_COMMIT, current_table, merge_changes
 from shopledger.plans.sales import sales_overview_by_day
@@ -96,16 +98,31 @@ def raw_order_stream(spark: SparkSession, warehouse: str, files_per_batch: int |
 
 def merge_order_batch(batch: DataFrame, batch_id: int, warehouse: str, publish_overview: bool) -> None:
     """Upsert one micro-batch of raw order rows into the current order table,
-    starting from the table as committed before this batch."""
+    starting from the table as committed before this batch, and optionally
+    republish the daily overview."""
     spark = batch.sparkSession
     table, unit = f"{warehouse}/current/order", _attempt(batch_id)
-    merge_changes(spark, table, "order", clean_orders(batch.drop("unit")), unit, [],
-                  before_unit=_unit(batch_id))
-    if publish_overview:
-        overview = sales_overview_by_day(current_table(spark, warehouse, "order"))
-        tables.write_unit(overview, f"{warehouse}/overview", "rows", unit)
-        tables.commit(spark, f"{warehouse}/overview",
-                      {"unit": unit, "loaded_at": None, "rows": None, "rejects": None}, RAW_COMMIT)
+    _, _, touched = merge_changes(spark, table, "order", clean_orders(batch.drop("unit")), unit, [],
+                                  before_unit=_unit(batch_id))
+    if publish_overview and touched:
+        refresh_overview(spark, warehouse, unit, touched, before_unit=_unit(batch_id))
+
+
+def refresh_overview(spark: SparkSession, warehouse: str, unit: str, touched: list[str],
+                     before_unit: str | None = None) -> None:
+    """Publish a new daily overview: days of the sales months a merge
+    rewrote are re-aggregated from those partitions of the current table;
+    every other day is carried over from the previous overview."""
+    table = f"{warehouse}/current/order"
+    months = set(touched)
+    parts = [(p, u) for p, u in tables.latest_parts(spark, table) if p in months]
+    fresh = sales_overview_by_day(tables.read_parts(spark, table, parts).drop("part"))
+    previous = published_overview(spark, warehouse, before_unit)
+    if previous is not None:
+        fresh = previous.where(~order_part().isin(sorted(months))).unionByName(fresh)
+    tables.write_unit(fresh, f"{warehouse}/overview", "rows", unit)
+    tables.commit(spark, f"{warehouse}/overview",
+                  {"unit": unit, "loaded_at": None, "rows": None, "rejects": None}, RAW_COMMIT)
 
 
 def start_order_merge(spark: SparkSession, warehouse: str, publish_overview: bool = False,
@@ -120,9 +137,11 @@ def start_order_merge(spark: SparkSession, warehouse: str, publish_overview: boo
     return writer.start()
 
 
-def published_overview(spark: SparkSession, warehouse: str) -> DataFrame:
-    versions = tables.units(spark, f"{warehouse}/overview")
-    return tables.read_units(spark, f"{warehouse}/overview", "rows", versions[-1:])
+def published_overview(spark: SparkSession, warehouse: str, before_unit: str | None = None) -> DataFrame | None:
+    """The latest published overview (committed before ``before_unit``, if given)."""
+    versions = [u for u in tables.units(spark, f"{warehouse}/overview")
+                if before_unit is None or u < before_unit]
+    return tables.read_units(spark, f"{warehouse}/overview", "rows", versions[-1:]) if versions else None
 
 
 def _run(query: StreamingQuery) -> None:

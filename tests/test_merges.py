@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shopledger import schemas
 from shopledger.operators.latest import merge_counts, upsert
-from shopledger.plans import audit, refresh
+from shopledger.plans import audit, refresh, sales
 from shopledger.plans.warehouse import Warehouse, current_orders, current_products
 from shopledger.streaming import orders as streams
 
@@ -107,6 +107,9 @@ def test_stream_in_several_batches_equals_batch(spark, workdir):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     raw = spark.read.parquet(os.path.join(wh, "raw/order/rows")).select(*schemas.RAW_ORDER).drop("ingestion_timestamp")
     assert raw.count() == batch.raw_orders().count()
+    overview = streams.published_overview(spark, wh)
+    expected = sales.sales_overview_by_day(batch.orders())
+    assert overview.exceptAll(expected).count() == 0 and expected.exceptAll(overview).count() == 0
     # A restart with nothing new adds nothing.
     streams._run(streams.start_order_ingest(spark, source + "/*", wh, files_per_batch=1))
     assert spark.read.parquet(os.path.join(wh, "raw/order/rows")).count() == raw.count()
