@@ -1,25 +1,27 @@
 """Latest version per key, and an upsert that is safe to replay.
 
-Both are aggregations (``max_by`` over a landing-order struct), so Spark
-combines partial results map-side and never sorts a whole key group.
-Identical copies of a row give the same winner, so callers need not remove
-copies before picking the latest version.
+The latest-version pick is ``row_number() = 1`` per key: Spark plans it with
+a partial ``WindowGroupLimit`` before the shuffle, so each map task keeps at
+most one row per key (a hot key or a pile of copies shrinks map-side), and
+columns the consumer never reads are pruned down to the Parquet scan.  The
+upsert is an aggregation (``max_by`` over a landing-order struct), combined
+map-side as well.  Identical copies of a row give the same winner, so
+callers need not remove copies first.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def latest_by_key(df: DataFrame, key: str, order_cols: list[str], keep_cols: list[str]) -> DataFrame:
     """One row per non-null ``key``: the row that sorts last by ``order_cols``."""
-    payload = F.struct(*[F.col(c) for c in keep_cols])
-    ordering = F.struct(*[F.col(c) for c in order_cols])
+    newest_first = Window.partitionBy(key).orderBy(*[F.col(c).desc() for c in order_cols])
     return (df.where(F.col(key).isNotNull())
-            .groupBy(key)
-            .agg(F.max_by(payload, ordering).alias("_row"))
-            .select("_row.*"))
+            .withColumn("_newest", F.row_number().over(newest_first))
+            .where(F.col("_newest") == 1)
+            .select(*keep_cols))
 
 
 def upsert(target: DataFrame, changes: DataFrame, key: str, order_cols: list[str],
