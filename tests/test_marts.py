@@ -24,11 +24,11 @@ def dims(spark, ids, category="C"):
     return spark.createDataFrame([(i, f"n{i}", category) for i in ids], "product_id bigint, name string, category string")
 
 
-@pytest.mark.parametrize("parts", [1, 3, 8])
-def test_distributed_ntile_equals_window(spark, parts):
+@pytest.mark.parametrize("parts,single_task_rows", [(1, 0), (3, 0), (8, 0), (8, 1000)])
+def test_distributed_ntile_equals_window(spark, parts, single_task_rows):
     df = spark.range(0, 103).select((F.col("id") % 7).alias("v"), F.col("id").alias("k"))
     order = [F.col("v").desc(), F.col("k").asc()]
-    ours = ntile(df, order, 5, "t").select("k", "t")
+    ours = ntile(df, order, 5, "t", single_task_rows=single_task_rows).select("k", "t")
     want = df.select("k", F.ntile(5).over(Window.orderBy(*order)).alias("t"))
     spark.conf.set("spark.sql.shuffle.partitions", str(parts))
     try:
@@ -37,10 +37,11 @@ def test_distributed_ntile_equals_window(spark, parts):
         spark.conf.set("spark.sql.shuffle.partitions", "8")
 
 
-def test_rank_and_running_total_with_ties(spark):
+@pytest.mark.parametrize("single_task_rows", [0, 1000])
+def test_rank_and_running_total_with_ties(spark, single_task_rows):
     df = spark.createDataFrame([(1, 40), (2, 40), (3, 20), (4, 10)], "k bigint, v bigint")
-    assert rows(rank_desc(df, "v", "r"), "k", "r") == [(1, 1), (2, 1), (3, 3), (4, 4)]
-    got = running_total_desc(df, "v", "c", "t")
+    assert rows(rank_desc(df, "v", "r", single_task_rows), "k", "r") == [(1, 1), (2, 1), (3, 3), (4, 4)]
+    got = running_total_desc(df, "v", "c", "t", single_task_rows)
     assert rows(got, "k", "c", "t") == [(1, 80, 110), (2, 80, 110), (3, 100, 110), (4, 110, 110)]
 
 
@@ -85,15 +86,16 @@ def test_inactive_customers(spark):
     assert rows(out, "customer_id") == [(2,), (3,)]
 
 
-def test_top_products_contribution_and_pareto(spark):
+@pytest.mark.parametrize("single_task_rows", [0, 1000])
+def test_top_products_contribution_and_pareto(spark, single_task_rows):
     data = [(f"T{i}", 1, i, amt, A) for i, amt in enumerate([9.0, 8.0, 7.0, 7.0, 6.0], start=1)]
     top = products.top_products_by_category(facts(spark, data), dims(spark, range(1, 6)), 3)
     assert sorted(r["category_rank"] for r in top.collect()) == [1, 2, 3, 3]
     tie = facts(spark, [("T1", 1, 1, 40.0, A), ("T2", 1, 2, 40.0, A), ("T3", 1, 3, 20.0, A), ("T4", 1, 9, 5.0, A)])
     p = dims(spark, [1, 2, 3]).unionByName(dims(spark, [9], "Solo"))
-    contrib = products.product_revenue_contribution(tie, p)
+    contrib = products.product_revenue_contribution(tie, p, single_task_rows)
     assert rows(contrib, "product_id", "cumulative_share") == [(1, 76.19), (2, 76.19), (3, 95.24), (9, 100.0)]
-    pareto = products.category_pareto_analysis(tie, p, 80)
+    pareto = products.category_pareto_analysis(tie, p, 80, single_task_rows)
     assert rows(pareto, "product_id", "cumulative_share", "pareto_segment") == [
         (1, 40.0, "Top 80% Revenue Drivers"), (2, 80.0, "Top 80% Revenue Drivers"),
         (3, 100.0, "Long Tail"), (9, 100.0, "Long Tail")]
