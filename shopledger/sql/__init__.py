@@ -11,9 +11,25 @@ from __future__ import annotations
 
 from importlib import resources
 
-# A query's first line may list the shared fragments it reads, each bound to a short name.
+# A query's first line may list the shared fragments it reads.  Each fragment
+# is bound to a short name and may itself read earlier fragments.
 _USES = "-- uses:"
-FRAGMENTS = {"current_orders": "f", "current_customers": "c", "current_products": "p"}
+FRAGMENTS = {
+    "current_orders": ("f", []),
+    "cleaned_customers": ("cc", []),
+    "current_customers": ("c", ["cleaned_customers"]),
+    "cleaned_products": ("cp", []),
+    "current_products": ("p", ["cleaned_products"]),
+}
+
+
+def _with_dependencies(names: list[str]) -> list[str]:
+    ordered: list[str] = []
+    for name in names:
+        for dep in _with_dependencies(FRAGMENTS[name][1]) + [name]:
+            if dep not in ordered:
+                ordered.append(dep)
+    return ordered
 
 
 def _text(name: str) -> str:
@@ -48,8 +64,8 @@ def reference_sql(name: str) -> str:
     if not body.startswith(_USES):
         return body
     first, _, query = body.partition("\n")
-    used = [u.strip() for u in first[len(_USES):].split(",")]
-    ctes = ",\n".join(f"{FRAGMENTS[u]} AS (\n{_text(u)}\n)" for u in used)
+    used = _with_dependencies([u.strip() for u in first[len(_USES):].split(",")])
+    ctes = ",\n".join(f"{FRAGMENTS[u][0]} AS (\n{_text(u)}\n)" for u in used)
     query = query.lstrip()
     if query[:4].upper() == "WITH":
         return f"WITH {ctes},\n{query[4:].lstrip()}"

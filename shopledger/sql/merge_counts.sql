@@ -1,0 +1,24 @@
+-- uses: cleaned_customers, cleaned_products
+WITH keys AS (
+  SELECT 'customer' AS entity, CAST(customer_id AS VARCHAR) AS k, CAST(landed_at AS DATE) AS d FROM cc
+  UNION
+  SELECT 'product', CAST(product_id AS VARCHAR), CAST(landed_at AS DATE) FROM cp WHERE product_id IS NOT NULL
+  UNION
+  SELECT 'order', transaction_id, CAST(landed_at AS DATE) FROM order_rows
+  WHERE suffix(file_name, '.parquet') AND transaction_id IS NOT NULL AND total_amount > 0
+), firsts AS (
+  SELECT entity, d, MIN(d) OVER (PARTITION BY entity, k) AS first_day FROM keys
+), counts AS (
+  SELECT entity, d AS batch_date,
+         COUNT(*) FILTER (WHERE d = first_day) AS inserted,
+         COUNT(*) FILTER (WHERE d > first_day) AS updated
+  FROM firsts GROUP BY entity, d
+), loose AS (
+  SELECT 'product' AS entity, CAST(landed_at AS DATE) AS batch_date, COUNT(*) AS n
+  FROM cp WHERE product_id IS NULL GROUP BY 2
+)
+SELECT COALESCE(c.entity, l.entity) AS entity,
+       COALESCE(c.batch_date, l.batch_date) AS batch_date,
+       CAST(COALESCE(c.inserted, 0) + COALESCE(l.n, 0) AS BIGINT) AS inserted,
+       CAST(COALESCE(c.updated, 0) AS BIGINT) AS updated
+FROM counts c FULL OUTER JOIN loose l ON c.entity = l.entity AND c.batch_date = l.batch_date
