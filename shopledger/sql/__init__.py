@@ -16,9 +16,12 @@ from importlib import resources
 _USES = "-- uses:"
 FRAGMENTS = {
     "current_orders": ("f", []),
-    "cleaned_customers": ("cc", []),
+    "parsed_customers": ("pc", []),
+    "cleaned_customers": ("cc", ["parsed_customers"]),
     "current_customers": ("c", ["cleaned_customers"]),
-    "cleaned_products": ("cp", []),
+    "product_landings": ("pl", []),
+    "parsed_products": ("pp", []),
+    "cleaned_products": ("cp", ["parsed_products"]),
     "current_products": ("p", ["cleaned_products"]),
 }
 
