@@ -26,12 +26,11 @@ def test_ranges_and_floors(spark):
 
 
 def test_exact_rounding(spark):
-    # 1.005 / 1 must round up; 2.675 * 3 / 3 likewise; -1.005 away from zero.
-    df = spark.createDataFrame([("1.005", 1), ("8.025", 3), ("-1.005", 1), ("10.00", 0)],
-                               "n string, d bigint").select(
-        F.col("n").cast("decimal(18,3)").alias("n"), "d")
-    got = [r[0] for r in df.select(r2_div(F.col("n").cast("decimal(18,2)") * 1, F.col("d"))).collect()]
-    assert got[3] is None
+    df = spark.createDataFrame([("10.05", 2), ("-10.05", 2), ("1.00", 3), ("2.00", 3), ("0.01", 2), ("5.00", 0)],
+                               "n string, d bigint").select(F.col("n").cast("decimal(18,2)").alias("n"), "d")
+    got = [r[0] for r in df.select(r2_div(F.col("n"), F.col("d"))).collect()]
+    # Halves round away from zero; a zero divisor gives null.
+    assert got == [5.03, -5.03, 0.33, 0.67, 0.01, None]
     exact = spark.createDataFrame([(1, 3), (2, 3), (1, 8)], "a bigint, b bigint")
     assert [r[0] for r in exact.select(r2_pct(F.col("a"), F.col("b"))).collect()] == [33.33, 66.67, 12.5]
     halves = spark.createDataFrame([(1005, 1000), (-1005, 1000)], "a bigint, b bigint")
