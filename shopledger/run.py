@@ -79,6 +79,10 @@ def fact_orders(spark: SparkSession, folder: str) -> DataFrame:
     return model.fact_orders(_wh(spark, folder).orders())
 
 
+def sales_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    return model.sales_calendar(_wh(spark, folder).orders())
+
+
 def merge_counts(spark: SparkSession, folder: str) -> DataFrame:
     return audit.merge_counts(_wh(spark, folder))
 

@@ -122,3 +122,13 @@ def test_overview_null_day_and_calendar(spark):
     cal = sales.sales_overview_in_calendar(f, "2020-01-01", 1461).collect()
     assert len(cal) == 1 and cal[0]["total_customers"] == 0
     assert sales.sales_overview_joined_calendar(spark, f).count() == 1
+
+
+def test_sales_calendar_spans_sales_days(spark):
+    from shopledger.plans import model
+    f = facts(spark, [("T1", 1, 1, 1.0, dt.date(2020, 12, 30)), ("T2", 1, 1, 1.0, dt.date(2021, 1, 2)),
+                      ("T3", 1, 1, 1.0, None)])
+    cal = model.sales_calendar(f).orderBy("date_day").collect()
+    assert [r["date_day"] for r in cal] == [dt.date(2020, 12, 30) + dt.timedelta(days=i) for i in range(4)]
+    assert cal[2]["week_num"] == 53 and cal[2]["month_name"] == "Jan" and cal[2]["quarter"] == 1
+    assert model.sales_calendar(facts(spark, [("T3", 1, 1, 1.0, None)])).count() == 0

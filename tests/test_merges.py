@@ -73,6 +73,8 @@ def test_refresh_twice_and_in_steps_equals_batch(spark, workdir):
     batch = Warehouse(spark, landing)
     assert first["order"]["inserted"] == batch.orders().count() and first["order"]["updated"] == 0
     assert first["customer"]["rows_rejected"] == batch.parsed_customers().where("reason is not null").count()
+    refresh.register_star_views(spark, wh)
+    assert spark.sql("select count(*) from fact_orders").first()[0] == batch.orders().count()
     again = refresh.refresh(spark, landing, wh).collect()
     assert all(r["rows_loaded"] == 0 and r["inserted"] == 0 and r["updated"] == 0 for r in again)
     for entity, current in [("order", batch.orders()), ("customer", batch.customers()), ("product", batch.products())]:
