@@ -175,21 +175,46 @@ def month_close(month: Column) -> Column:
     return F.date_add(F.add_months(month, 1), 7).cast("timestamp_ntz")
 
 
+def next_close(ts: Column) -> Column:
+    """The first month close strictly after ``ts``: 00:00 on the eighth day of
+    its month, or of the next month once that has passed."""
+    first = F.trunc(F.to_date(ts), "month")
+    this_close = F.date_add(first, 7).cast("timestamp_ntz")
+    return F.when(ts < this_close, this_close).otherwise(month_close(first))
+
+
 def month_end_revenue_restatement(raw_orders: DataFrame, current: DataFrame) -> DataFrame:
     """Each sales month's revenue as known at its close against now.
 
-    A kept version dated in month M was current at close(M) when it landed
-    before close(M) and the next kept version of its transaction did not;
-    one window per transaction finds that, instead of rebuilding the
-    table once per month."""
+    The version of a transaction current at close C is the latest kept row
+    landed before C.  Rows are grouped into epochs (the first close after
+    their landing) and reduced to their latest row per transaction and
+    epoch; a running maximum over each transaction's timeline of epochs and
+    queried closes then gives the version current at every close.  A
+    transaction's timeline has at most two entries per month, however many
+    rows it has, and rows meet the result by an equality join."""
     passing = raw_orders.where(passes_order_rules())
-    nxt = F.lead("landed_at").over(Window.partitionBy("transaction_id").orderBy(*ORDER))
-    with_next = passing.withColumn("_next", nxt).where(F.col("transaction_date").isNotNull())
+    # Ordered by landing first; identical copies of a row give the same maximum.
+    version = F.struct(*ORDER, "transaction_date", "total_amount")
+    version_type = passing.select(version.alias("_v")).schema["_v"].dataType
+    epochs = passing.groupBy("transaction_id", next_close(F.col("landed_at")).alias("_at")).agg(
+        F.max(version).alias("_latest")).select(
+        "transaction_id", "_at", "_latest", F.lit(False).alias("_query"), F.lit(None).cast("date").alias("_month"))
+    months = passing.where(F.col("transaction_date").isNotNull()).select(
+        "transaction_id", F.trunc("transaction_date", "month").alias("_month")).distinct()
+    closes = months.select(
+        "transaction_id", month_close(F.col("_month")).alias("_at"), F.lit(None).cast(version_type).alias("_latest"),
+        F.lit(True).alias("_query"), "_month")
+    timeline = Window.partitionBy("transaction_id").orderBy("_at", "_query").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    as_of = (epochs.unionByName(closes)
+             .withColumn("_as_of", F.max("_latest").over(timeline))
+             .where("_query"))
+    at_close = (as_of.where(F.trunc(F.col("_as_of.transaction_date"), "month") == F.col("_month"))
+                .groupBy(F.col("_month").alias("month"))
+                .agg(money_sum(F.col("_as_of.total_amount")).alias("_at_close")))
     month = F.trunc("transaction_date", "month")
     close = month_close(month)
-    at_close = with_next.where(
-        (F.col("landed_at") < close) & (F.col("_next").isNull() | (F.col("_next") >= close))
-    ).groupBy(month.alias("month")).agg(money_sum("total_amount").alias("_at_close"))
     now = current.where(F.col("transaction_date").isNotNull()).groupBy(month.alias("month")).agg(
         money_sum("total_amount").alias("_now"),
         F.count_if(F.col("landed_at") >= close).alias("late_transactions"))
