@@ -15,6 +15,7 @@ Texts take no part in any of this; only their sizes do.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 
@@ -22,8 +23,9 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType
 
-from shopledger.llm.words import word_count
+from shopledger.llm.words import WORD, word_count
 
 BLOCK_WORDS = 64
 SHARD_SLOTS = 4096
@@ -138,7 +140,7 @@ def _permuted(index: np.ndarray, count: np.ndarray, key: np.ndarray) -> np.ndarr
     return out.astype(np.int64)
 
 
-@F.pandas_udf("long")
+@F.pandas_udf(LongType())
 def _block_of(index: pd.Series, count: pd.Series, key: pd.Series) -> pd.Series:
     return pd.Series(_permuted(index.to_numpy(), count.to_numpy(), key.to_numpy().astype(np.uint64)))
 
@@ -204,6 +206,9 @@ def mix(documents: DataFrame, weights: Iterable[float] = (5, 2, 1), volume: floa
             .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken")))
 
 
+_WORD = re.compile(WORD)
+
+
 def _mixed_text(text: str, ranges: list) -> str:
     """The words taken, in reading order: once all of them, then those taken again."""
     ends = np.array([m.span() for m in _WORD.finditer(text)])
@@ -220,3 +225,25 @@ def _mixed_text(text: str, ranges: list) -> str:
         if parts:
             passes.append("\n".join(text[a:b] for a, b, _ in parts))
     return "\n".join(passes)
+
+
+@F.pandas_udf(StringType())
+def _mixed_texts(texts: pd.Series, ranges: pd.Series) -> pd.Series:
+    return pd.Series([_mixed_text(t, r) for t, r in zip(texts, ranges)], dtype=object)
+
+
+def mix_texts(documents: DataFrame, weights: Iterable[float] = (5, 2, 1), volume: float = 1.5, most: float = 2.0,
+              seed: int = SEED, doc_id: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
+    """``documents`` with each text made of what the mix of :func:`mix` takes of it.
+
+    Words taken twice appear again at the end of the text.  Documents of which
+    nothing is taken are left out.  All other columns stay as they are.
+    """
+    sizes = sized(documents, doc_id, text, source)
+    ranges = (mixed_ranges(sizes, source_targets(sizes, weights, volume, most), seed).groupBy("doc_id")
+              .agg(F.collect_list(F.struct("first_word", "n_words", "times")).alias("ranges")))
+    joined = (documents.select(F.struct("*").alias("row"), F.col(doc_id).alias("key"))
+              .join(ranges, F.col("key") == F.col("doc_id"))
+              .select("row", _mixed_texts(F.col("row").getField(text), "ranges").alias("mixed")))
+    return joined.select(*[F.col("mixed").alias(c) if c == text else F.col("row").getField(c).alias(c)
+                           for c in documents.columns])

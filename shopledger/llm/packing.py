@@ -26,7 +26,7 @@ from tokenizers import Tokenizer
 CAPACITY = 2048
 END_ID = 1
 # Sequences packed together, and the longest piece they are made of.
-GROUP_SEQUENCES = 64
+GROUP_SEQUENCES = 128
 PIECE_TOKENS = 512
 # Words whose ids a task remembers, and text it tokenises at a time.
 CACHED_WORDS = 500_000

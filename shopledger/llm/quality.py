@@ -1,12 +1,12 @@
 """Quality rules: a table of thresholds compiled into one projection.
 
 :data:`RULES` names a ratio and the range a good text keeps it in.
-:func:`rule_verdict` turns the table into a single boolean expression, so a rule
+:func:`verdict` turns the table into a single expression, so a rule
 is added or tuned by editing a row, and every text is judged in one pass by
 built-in expressions.
 
 Besides the rules, a text fails outright when it is very short or when much of
-it repeats itself (see :func:`measure`).
+it repeats itself (see :func:`judge`).
 """
 
 from __future__ import annotations
@@ -54,11 +54,11 @@ RULES = (
 )
 
 
-def rule_verdict(rules: Iterable[Rule] = RULES) -> Column:
-    """One boolean expression over the measured columns: true if every rule holds."""
+def rule_verdict(counts: Column, rules: Iterable[Rule] = RULES) -> Column:
+    """One boolean expression over a struct of counts: true if every rule holds."""
     verdict = F.lit(True)
     for rule in rules:
-        top, bottom = F.col(rule.numerator), F.col(rule.denominator)
+        top, bottom = counts[rule.numerator], counts[rule.denominator]
         verdict = verdict & (top >= F.floor(F.lit(rule.low) * bottom)) & (top <= F.lit(rule.high) * bottom)
     return verdict
 
@@ -101,40 +101,58 @@ def _repeated_words(tokens: Column, count: Column) -> Column:
     return F.when(count > WINDOW, found).otherwise(F.lit(0))
 
 
-def measure(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Counts the rules are made of, one row per document, repeated rows included.
+def _counts(text: Column) -> Column:
+    """A struct of everything the rules are made of; see :func:`judge`."""
+    lines = F.filter(F.split(text, "\n"), lambda line: F.length(F.btrim(line, F.lit(WHITE_SPACE))) > 0)
 
-    ``n_words``, ``word_chars`` (characters in words), ``n_symbols``,
-    ``n_stop_words``, ``n_lines`` and ``n_dup_lines`` (lines with a word; equal
-    to an earlier one), ``n_repeat_words`` (words in 5-word runs found twice or
-    more).  A null, empty or blank text counts zero everywhere.  Other input
-    columns are ignored.
+    def count(parts: Column) -> Column:
+        whole, tokens, lines = parts["whole"], parts["tokens"], parts["lines"]
+        columns = {
+            "n_words": F.size(tokens),
+            "word_chars": F.length(F.array_join(tokens, "")),
+            "n_symbols": F.regexp_count(whole, F.lit(SYMBOLS)),
+            "n_stop_words": F.size(F.filter(tokens, lambda w: F.lower(w).isin(*STOP_WORDS))),
+            "n_lines": F.size(lines),
+            "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
+            "n_repeat_words": _repeated_words(tokens, F.size(tokens)),
+        }
+        return F.struct(*[c.cast("long").alias(name) for name, c in columns.items()])
+
+    return _bind(F.struct(text.alias("whole"), words(text).alias("tokens"), lines.alias("lines")), count)
+
+
+def verdict(text: Column, rules: Iterable[Rule] = RULES) -> Column:
+    """The judgement of :func:`judge` as one struct expression.
+
+    Every part is computed once per text, wherever the optimiser moves the
+    expression to, for instance into a filter at the scan.
     """
-    whole = documents.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("_text"))
-    split = whole.select("doc_id", "_text", words(F.col("_text")).alias("_words"),
-                         F.filter(F.split("_text", "\n"), lambda line: F.length(F.btrim(line, F.lit(WHITE_SPACE))) > 0)
-                         .alias("_lines"))
-    tokens, lines = F.col("_words"), F.col("_lines")
-    return split.select(
-        "doc_id",
-        F.size(tokens).cast("long").alias("n_words"),
-        F.length(F.array_join(tokens, "")).cast("long").alias("word_chars"),
-        F.regexp_count("_text", F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
-        F.size(F.filter(tokens, lambda w: F.lower(w).isin(*STOP_WORDS))).cast("long").alias("n_stop_words"),
-        F.size(lines).cast("long").alias("n_lines"),
-        (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
-        _repeated_words(tokens, F.size(tokens)).cast("long").alias("n_repeat_words"))
+    def add(counts: Column) -> Column:
+        failed = (counts["n_words"] < MIN_WORDS) | (
+            100 * counts["n_repeat_words"] > MAX_REPEAT_PERCENT * counts["n_words"])
+        return F.struct(counts.alias("counts"), failed.alias("base_failed"),
+                        (~failed & rule_verdict(counts, rules)).alias("kept"))
+
+    return _bind(_counts(F.coalesce(text, F.lit(""))), add)
 
 
 def judge(documents: DataFrame, doc_id: str = "doc_id", text: str = "text",
           rules: Iterable[Rule] = RULES) -> DataFrame:
-    """The counts of :func:`measure` with ``base_failed`` and ``kept``.
+    """Counts and verdict per document, repeated rows included.
 
-    ``base_failed``: fewer than 10 words, or over 20 % of the words repeat.
-    ``kept``: not so, and every rule holds.  An empty or null text is not kept.
+    ``n_words``, ``word_chars`` (characters in words), ``n_symbols``,
+    ``n_stop_words``, ``n_lines`` and ``n_dup_lines`` (lines with a word; equal
+    to an earlier one), ``n_repeat_words`` (words in 5-word runs found twice or
+    more).  ``base_failed``: fewer than 10 words, or over 20 % of the words
+    repeat.  ``kept``: not so, and every rule holds.
+
+    A null, empty or blank text counts zero everywhere and is not kept.  Other
+    input columns are ignored.
     """
-    failed = (F.col("n_words") < MIN_WORDS) | (
-        100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
-    return (measure(documents, doc_id, text)
-            .withColumn("base_failed", failed)
-            .withColumn("kept", ~F.col("base_failed") & rule_verdict(rules)))
+    return (documents.select(F.col(doc_id).alias("doc_id"), verdict(F.col(text), rules).alias("verdict"))
+            .select("doc_id", "verdict.counts.*", "verdict.base_failed", "verdict.kept"))
+
+
+def keep(documents: DataFrame, text: str = "text", rules: Iterable[Rule] = RULES) -> DataFrame:
+    """The rows of ``documents`` that :func:`judge` keeps, with all their columns."""
+    return documents.where(verdict(F.col(text), rules)["kept"])

@@ -20,6 +20,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 from xxhash import xxh3_128_digest
 
 MIN_LINE_WORDS = 5
@@ -97,7 +98,7 @@ def _without(text: str, spans: list) -> str:
     return "".join(kept) + text[at:]
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _cut_ranges(texts: pd.Series, spans: pd.Series) -> pd.Series:
     return pd.Series([None if s is None else _without(t, s) for t, s in zip(texts, spans)], dtype=object)
 
