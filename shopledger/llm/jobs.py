@@ -12,12 +12,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopledger.llm import mixing, packing, quality, repeats, simhash
+from shopledger.llm import language, mixing, packing, quality, repeats, resampling, simhash, warc
+from shopledger.session import scratch_path
 
 # Tokenizer file of the packing job, in the folder that TOKENIZER_DIR names.
 TOKENIZER_FILE = "word_bpe_49k.json"
 FINGERPRINT_SHINGLE_WORDS = 3
 FINGERPRINT_MAX_BITS = 3
+# Pages have no capture time of their own.
+ARCHIVE_DATE = "2024-01-01T00:00:00Z"
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -54,3 +57,30 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where every piece of every document lies in the packed training sequences."""
     return (packing.pack(table(spark, folder, "documents"), tokenizer_path())
             .select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"))
+
+
+def target_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A sample of the documents that resembles those labelled good and not toxic.
+
+    As many are drawn as the labels let expect of that kind.
+    """
+    labels = table(spark, folder, "labels")
+    wanted = (F.col("quality") == 1) & (F.col("toxic") == 0)
+    share = labels.agg(F.avg(F.when(wanted, 1.0).otherwise(0.0))).first()[0] or 0.0
+    return resampling.resample(table(spark, folder, "documents"), labels.where(wanted), share)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language of every document; a fifth of them is held out from training."""
+    documents = table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = language.train(documents.where(~held_out))
+    return language.identify(documents, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def page_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to deduplicated web archives and list the records read back."""
+    path = scratch_path(spark, "archives")
+    warc.write_archives(table(spark, folder, "pages"), path, ARCHIVE_DATE, "page_id", "url", "html")
+    return (warc.read_archives(spark, path)
+            .select(F.col("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to"))

@@ -23,6 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from shopledger.llm.grams import slices
+
 CAPACITY = 2048
 END_ID = 1
 # Sequences packed together, and the longest piece they are made of.
@@ -133,16 +135,6 @@ def _tokenizer(path: str) -> WordTokenizer:
     return WordTokenizer(path)
 
 
-def _slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
-    """Row ranges of about ``SLICE_BYTES`` of text each."""
-    size = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
-    at = 0
-    while at < len(texts):
-        stop = max(at + 1, int(np.searchsorted(size, (size[at - 1] if at else 0) + SLICE_BYTES, "right")))
-        yield at, stop
-        at = stop
-
-
 class _Packer:
     """Collects pieces of one partition and hands out packed sequences."""
 
@@ -190,7 +182,7 @@ def _pack_partition(batches: Iterator[pa.RecordBatch], tokenizer_path: str, capa
                     end_id: int) -> Iterator[pa.RecordBatch]:
     tokenizer, packer = _tokenizer(tokenizer_path), _Packer(capacity)
     for batch in batches:
-        for at, stop in _slices(batch.column(1)):
+        for at, stop in slices(batch.column(1), SLICE_BYTES):
             ids, bounds = tokenizer.encode(batch.column(1).slice(at, stop - at))
             for k, doc_id in enumerate(batch.column(0).slice(at, stop - at).to_pylist()):
                 packer.add(doc_id, np.append(ids[bounds[k]:bounds[k + 1]], np.uint32(end_id)))
