@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopledger.llm import language, mixing, packing, quality, repeats, resampling, simhash, warc
+from shopledger.llm import language, mixing, neighbours, packing, quality, repeats, resampling, simhash, warc
 from shopledger.session import scratch_path
 
 # Tokenizer file of the packing job, in the folder that TOKENIZER_DIR names.
@@ -84,3 +84,8 @@ def page_archive(spark: SparkSession, folder: str) -> DataFrame:
     warc.write_archives(table(spark, folder, "pages"), path, ARCHIVE_DATE, "page_id", "url", "html")
     return (warc.read_archives(spark, path)
             .select(F.col("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest neighbours of every fiftieth vector among all vectors."""
+    return neighbours.nearest(table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, count=5)
