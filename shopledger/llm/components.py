@@ -34,11 +34,11 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """``(node, root)`` for every node of ``edges(a, b)``; ``root`` is the smallest node it reaches.
+    """``(node, root)`` for every node of ``edges(a, b)`` that reaches a smaller one; ``root`` is the smallest.
 
     ``a`` and ``b`` are longs.  Loops and repeated edges are harmless; an edge
-    with a null end is ignored.  Nodes without an edge to another node are not
-    returned.  Each round is checkpointed, so a lost executor costs one round.
+    with a null end is ignored.  Nodes that are the smallest of their component are
+    not returned.  Each round is checkpointed, so a lost executor costs one round.
     """
     checkpoint_dir(edges.sparkSession)
     now = edges.where(F.col("a") != F.col("b")).select("a", "b").distinct().checkpoint()
