@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 # Text tokens that a CSV field uses for null.  ``Null`` and other spellings stay text.
 NULL_TOKENS = ["NULL", "null", ""]
 
-_WHOLE = r"^-?[0-9]+$"
-_DECIMAL = r"^-?([0-9]+\.[0-9]*|\.[0-9]+)$"
-_NUMBER = r"^-?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?$"
+_WHOLE = r"^-?[0-9]+\z"
+_DECIMAL = r"^-?([0-9]+\.[0-9]*|\.[0-9]+)\z"
+_NUMBER = r"^-?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?\z"
 
 # Spellings accepted for a boolean given as JSON text, compared case-insensitively.
 TRUE_WORDS = ["true", "t", "yes", "y", "1"]
@@ -32,16 +32,18 @@ def parse_whole_number(s: Column) -> Column:
     digit, so it is exact for any number of decimals."""
     int_digits = F.regexp_extract(s, r"^-?([0-9]*)", 1)
     first_decimal = F.regexp_extract(s, r"\.([0-9])", 1)
-    magnitude = F.when(int_digits == "", F.lit("0")).otherwise(int_digits).try_cast("bigint")
-    rounded = F.try_add(magnitude, F.when(first_decimal >= "5", F.lit(1)).otherwise(F.lit(0)))
-    value = F.when(s.startswith("-"), -rounded).otherwise(rounded)
+    digits = F.when(int_digits == "", F.lit("0")).otherwise(int_digits)
+    # The sign goes into the cast, as the smallest bigint has no positive counterpart.
+    whole = F.when(s.startswith("-"), F.concat(F.lit("-"), digits)).otherwise(digits).try_cast("bigint")
+    away = F.when(s.startswith("-"), F.lit(-1)).otherwise(F.lit(1))
+    value = F.try_add(whole, F.when(first_decimal >= "5", away).otherwise(F.lit(0)))
     return F.when(s.rlike(_WHOLE) | s.rlike(_DECIMAL), value)
 
 
 def parse_date(s: Column) -> Column:
     """A real calendar date written ``YYYY-MM-DD`` or ``MM/DD/YYYY``; else null."""
-    return (F.when(s.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(s, "yyyy-MM-dd"))
-            .when(s.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"), F.try_to_date(s, "MM/dd/yyyy")))
+    return (F.when(s.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(s, "yyyy-MM-dd"))
+            .when(s.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"), F.try_to_date(s, "MM/dd/yyyy")))
 
 
 def json_type(v: Column) -> Column:

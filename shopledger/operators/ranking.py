@@ -1,14 +1,11 @@
-"""Ranks, tiles and running totals over a whole table without unbounded one-task windows.
+"""Ranks, tiles and running totals over a whole table without one-task windows.
 
 A window with an ``ORDER BY`` but no ``PARTITION BY`` runs in a single task.
-The input is materialised once (checkpoint) and counted.  Up to
-``SINGLE_TASK_ROWS`` rows, a plain window in one task is the cheapest plan
-and its size is proven by the count.  Beyond that the rows are
-range-partitioned on the sort key, each range is numbered or summed by its
-own task, and every range adds the total of the ranges before it (one row
-per range, a bounded broadcast).  The range-partitioned frame is
-checkpointed too, because range bounds are sampled and must be the same for
-the local pass and the per-range totals.
+Instead the rows are range-partitioned on the sort key, each range is numbered
+or summed by its own task, and every range adds the total of the ranges before
+it (one row per range, a bounded broadcast).  The range-partitioned frame is
+checkpointed, because range bounds are sampled and must be the same for the
+local pass and the per-range totals.
 """
 
 from __future__ import annotations
@@ -18,13 +15,10 @@ from pyspark.sql import functions as F
 
 from shopledger.session import checkpoint_dir
 
-# Largest row count ranked by a plain window in a single task.
-SINGLE_TASK_ROWS = 1_000_000
-
 
 def prefix_sum(df: DataFrame, order: list[Column], weight: Column | None = None,
                out: str = "_prefix", total: str | None = None,
-               partitions: int | None = None, single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
+               partitions: int | None = None) -> DataFrame:
     """Add ``out``: the running sum of ``weight`` (default 1 per row) over the
     total order ``order``, the current row included.  ``order`` must make rows
     unique for the result to be deterministic.  With ``total`` the grand total
@@ -32,15 +26,8 @@ def prefix_sum(df: DataFrame, order: list[Column], weight: Column | None = None,
     spark = df.sparkSession
     checkpoint_dir(spark)
     w = F.lit(1).cast("bigint") if weight is None else weight
-    staged = df.withColumn("_weight", w).checkpoint(eager=True)
-    if staged.count() <= single_task_rows:
-        upto_all = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        result = staged.withColumn(out, F.sum("_weight").over(upto_all))
-        if total:
-            result = result.withColumn(total, F.sum("_weight").over(Window.partitionBy()))
-        return result.drop("_weight")
     n_ranges = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (staged
+    ranged = (df.withColumn("_weight", w)
               .repartitionByRange(n_ranges, *order)
               .withColumn("_range", F.spark_partition_id())
               .checkpoint(eager=True))
@@ -60,11 +47,10 @@ def prefix_sum(df: DataFrame, order: list[Column], weight: Column | None = None,
     return result.drop("_weight", "_range", "_local", "_offset", "_grand")
 
 
-def ntile(df: DataFrame, order: list[Column], buckets: int, out: str,
-          single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
+def ntile(df: DataFrame, order: list[Column], buckets: int, out: str) -> DataFrame:
     """``NTILE(buckets)`` over the total order ``order``: tiles whose sizes
     differ by at most one, larger tiles first."""
-    ranked = prefix_sum(df, order, None, "_pos", "_n", single_task_rows=single_task_rows)
+    ranked = prefix_sum(df, order, None, "_pos", "_n")
     i = F.col("_pos") - 1
     n = F.col("_n")
     q = (n - n % buckets) / buckets
@@ -76,26 +62,23 @@ def ntile(df: DataFrame, order: list[Column], buckets: int, out: str,
     return ranked.withColumn(out, tile.cast("int")).drop("_pos", "_n")
 
 
-def rank_desc(df: DataFrame, value: str, out: str, single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
+def rank_desc(df: DataFrame, value: str, out: str) -> DataFrame:
     """``RANK() OVER (ORDER BY value DESC)``: 1 plus the number of rows with a
     larger value.  Rows are counted per distinct value first."""
     counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_count"))
-    ranked = prefix_sum(counts, [F.col(value).desc_nulls_last()], F.col("_count"), "_upto",
-                        single_task_rows=single_task_rows)
+    ranked = prefix_sum(counts, [F.col(value).desc_nulls_last()], F.col("_count"), "_upto")
     ranks = ranked.select(F.col(value).alias("_value"),
                           (F.col("_upto") - F.col("_count") + 1).alias(out))
     return (df.join(ranks, df[value].eqNullSafe(ranks["_value"]))
             .drop("_value"))
 
 
-def running_total_desc(df: DataFrame, value: str, out: str, total: str,
-                       single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
+def running_total_desc(df: DataFrame, value: str, out: str, total: str) -> DataFrame:
     """Add ``out``: the sum of ``value`` over all rows whose value is at least
     this row's (a ``RANGE`` frame, so equal values share a result), and
     ``total``, the sum over all rows."""
     sums = df.groupBy(value).agg(F.sum(value).alias("_sum"))
-    ranked = prefix_sum(sums, [F.col(value).desc_nulls_last()], F.col("_sum"), "_upto", "_all",
-                        single_task_rows=single_task_rows)
+    ranked = prefix_sum(sums, [F.col(value).desc_nulls_last()], F.col("_sum"), "_upto", "_all")
     cum = ranked.select(F.col(value).alias("_value"), F.col("_upto").alias(out),
                         F.col("_all").alias(total))
     return df.join(cum, df[value].eqNullSafe(cum["_value"])).drop("_value")

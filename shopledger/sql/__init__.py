@@ -17,8 +17,6 @@ _USES = "-- uses:"
 FRAGMENTS = {
     "current_orders": ("f", []),
     "parsed_customers": ("pc", []),
-    "cleaned_customers": ("cc", ["parsed_customers"]),
-    "current_customers": ("c", ["cleaned_customers"]),
     "product_landings": ("pl", []),
     "parsed_products": ("pp", []),
     "cleaned_products": ("cp", ["parsed_products"]),

@@ -63,13 +63,20 @@ def order_landing_stream(spark: SparkSession, source: str, pattern: str = "*.par
 
 
 def ingest_order_batch(batch: DataFrame, batch_id: int, warehouse: str) -> None:
-    """Append the landings of one micro-batch that no other batch loaded."""
+    """Append the rows of one micro-batch that no other batch loaded."""
     spark = batch.sparkSession
     table, unit = f"{warehouse}/raw/order", _attempt(batch_id)
     rows = select_files(batch, "order")
     others = [u for u in tables.units(spark, table) if not u.startswith(_unit(batch_id))]
-    seen = tables.read_units(spark, table, "landings", others)
-    new = rows if seen is None else rows.join(seen, LANDING_KEY, "left_anti")
+    loaded = tables.read_units(spark, table, "rows", others)
+    if loaded is None:
+        new = rows
+    else:
+        # A landing may span batches, so single rows are compared, but only of landings in this batch.
+        seen = (loaded.select(F.col("source_file_name").alias("file_name"), "landed_at",
+                              F.col("source_file_row_number").alias("file_row"))
+                .join(rows.select(*LANDING_KEY).distinct(), LANDING_KEY, "left_semi"))
+        new = rows.join(seen, [*LANDING_KEY, "file_row"], "left_anti")
     tables.write_unit(new.select(*LANDING_KEY).distinct(), table, "landings", unit)
     obs = Observation(f"ingest_{unit}")
     tables.write_unit(order_rows(new).select(*RAW_WITH_LANDING).observe(obs, F.count(F.lit(1)).alias("n")),
@@ -155,7 +162,7 @@ def stream_order_files(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the order landings in ``folder`` into a new raw order table until
     caught up; returns the raw table."""
     warehouse = scratch_path(spark, "stream")
-    _run(start_order_ingest(spark, folder, warehouse, pattern="order_rows*.parquet"))
+    _run(start_order_ingest(spark, f"{folder.rstrip('/')}/order_rows.parquet", warehouse))
     table = f"{warehouse}/raw/order"
     return tables.read_units(spark, table, "rows", tables.units(spark, table)).select(*schemas.RAW_ORDER)
 
@@ -164,7 +171,7 @@ def stream_merge_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest and merge order landings as two chained streams; returns the
     current order table."""
     warehouse = scratch_path(spark, "stream")
-    _run(start_order_ingest(spark, folder, warehouse, pattern="order_rows*.parquet"))
+    _run(start_order_ingest(spark, f"{folder.rstrip('/')}/order_rows.parquet", warehouse))
     _run(start_order_merge(spark, warehouse))
     return current_table(spark, warehouse, "order").select(*schemas.CURRENT_ORDER)
 
@@ -173,6 +180,6 @@ def streaming_sales_overview(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest and merge order landings as streams, republishing the daily
     overview after every merged batch; returns the published overview."""
     warehouse = scratch_path(spark, "stream")
-    _run(start_order_ingest(spark, folder, warehouse, pattern="order_rows*.parquet"))
+    _run(start_order_ingest(spark, f"{folder.rstrip('/')}/order_rows.parquet", warehouse))
     _run(start_order_merge(spark, warehouse, publish_overview=True))
     return published_overview(spark, warehouse)

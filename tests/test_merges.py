@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shopledger import schemas
 from shopledger.operators.latest import merge_counts, upsert
-from shopledger.plans import audit, refresh, sales
+from shopledger.plans import audit, refresh, sales, tables
 from shopledger.plans.warehouse import Warehouse, current_orders, current_products
 from shopledger.streaming import orders as streams
 
@@ -136,3 +136,17 @@ def test_refresh_in_two_steps_rewrites_touched_partitions_only(spark, workdir):
         stored = refresh.current_table(spark, wh, entity).select(*current.columns).drop("last_updated_timestamp")
         expected = current.drop("last_updated_timestamp")
         assert stored.exceptAll(expected).count() == 0 and expected.exceptAll(stored).count() == 0
+
+
+def test_stream_keeps_landings_that_span_batches(spark, workdir):
+    """One landing's rows lie in several files, and each file is a batch of its own."""
+    source = spark.read.parquet(f"{sf('sf0.001')}/order_rows.parquet")
+    source.repartition(4).write.parquet(f"{workdir}/order_rows.parquet")
+    streams.start_order_ingest(spark, f"{workdir}/order_rows.parquet", f"{workdir}/out", files_per_batch=1).awaitTermination()
+    table = f"{workdir}/out/raw/order"
+    loaded = tables.read_units(spark, table, "rows", tables.units(spark, table))
+    key = ["source_file_name", "landed_at", "source_file_row_number"]
+    want = Warehouse(spark, sf("sf0.001")).raw_orders().count()
+    assert loaded.select(*key).distinct().count() == loaded.select("transaction_id", *key).distinct().count() == want
+    for folder in (workdir, sf("sf0.001")):
+        assert streams.stream_order_files(spark, folder).count() == want
