@@ -162,7 +162,7 @@ def stream_order_files(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the order landings in ``folder`` into a new raw order table until
     caught up; returns the raw table."""
     warehouse = scratch_path(spark, "stream")
-    _run(start_order_ingest(spark, f"{folder.rstrip('/')}/order_rows.parquet", warehouse))
+    _run(start_order_ingest(spark, f"{folder.rstrip('/')}/order_rows*.parquet", warehouse))
     table = f"{warehouse}/raw/order"
     return tables.read_units(spark, table, "rows", tables.units(spark, table)).select(*schemas.RAW_ORDER)
 
@@ -171,7 +171,7 @@ def stream_merge_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest and merge order landings as two chained streams; returns the
     current order table."""
     warehouse = scratch_path(spark, "stream")
-    _run(start_order_ingest(spark, f"{folder.rstrip('/')}/order_rows.parquet", warehouse))
+    _run(start_order_ingest(spark, f"{folder.rstrip('/')}/order_rows*.parquet", warehouse))
     _run(start_order_merge(spark, warehouse))
     return current_table(spark, warehouse, "order").select(*schemas.CURRENT_ORDER)
 
@@ -180,6 +180,6 @@ def streaming_sales_overview(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest and merge order landings as streams, republishing the daily
     overview after every merged batch; returns the published overview."""
     warehouse = scratch_path(spark, "stream")
-    _run(start_order_ingest(spark, f"{folder.rstrip('/')}/order_rows.parquet", warehouse))
+    _run(start_order_ingest(spark, f"{folder.rstrip('/')}/order_rows*.parquet", warehouse))
     _run(start_order_merge(spark, warehouse, publish_overview=True))
     return published_overview(spark, warehouse)
