@@ -26,6 +26,8 @@ from shopledger.session import checkpoint_dir
 SAMPLE_ROWS = 8192
 PART_SAMPLE = 256
 GRAPH_DEGREE = 10
+# Rows of the sample compared with all of it at a time.
+GRAPH_ROWS = 128
 REFINE_ROUNDS = 12
 STEPS = 300
 # Part of the neighbours in the sample's graph that the number of parts to look into must reach.
@@ -55,10 +57,11 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
 def neighbour_graph(unit: np.ndarray, degree: int) -> np.ndarray:
     """Indexes of the nearest other points of every point."""
     found = []
-    for at in range(0, len(unit), 1024):
-        near = unit[at:at + 1024] @ unit.T
+    unit = unit.astype(np.float32)
+    for at in range(0, len(unit), GRAPH_ROWS):
+        near = unit[at:at + GRAPH_ROWS] @ unit.T
         near[np.arange(len(near)), np.arange(at, at + len(near))] = -np.inf
-        found.append(np.argpartition(-near, degree - 1, axis=1)[:, :degree])
+        found.append(np.argpartition(-near, degree - 1, axis=1)[:, :degree].astype(np.int32))
     return np.concatenate(found)
 
 
