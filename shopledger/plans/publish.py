@@ -7,10 +7,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopledger.plans import customers, products, refresh, sales, tables
+from shopledger.plans import customers, model, products, refresh, sales, tables
 from shopledger.session import scratch_path
 
 CALENDAR_START, CALENDAR_DAYS, RFM_AS_OF = "2020-01-01", 1461, "2023-12-31"
+MART_COMMIT = "unit string"
 
 
 def mart_builders(f: DataFrame, c: DataFrame, p: DataFrame) -> dict[str, Callable[[], DataFrame]]:
@@ -48,9 +49,12 @@ def mart_builders(f: DataFrame, c: DataFrame, p: DataFrame) -> dict[str, Callabl
     }
 
 
+MARTS = tuple(mart_builders(None, None, None))
+
+
 def publish(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Publish a new version of ``marts/<name>`` for every mart from the
-    published star schema; returns one row per mart with its row count."""
+    """Publish a new version of ``marts/<name>`` for every mart from the star
+    schema and expose it as a view; returns one row per mart with its row count."""
     f = refresh.star_table(spark, warehouse, "fact_orders")
     c = refresh.star_table(spark, warehouse, "dim_customer")
     p = refresh.star_table(spark, warehouse, "dim_product")
@@ -58,15 +62,28 @@ def publish(spark: SparkSession, warehouse: str) -> DataFrame:
     for name, build in mart_builders(f, c, p).items():
         table, unit = f"{warehouse}/marts/{name}", tables.new_unit_id()
         tables.write_unit(build(), table, "rows", unit)
-        tables.commit(spark, table, {"unit": unit, "loaded_at": None, "rows": None, "rejects": None},
-                      refresh.STAR_COMMIT)
+        tables.commit(spark, table, {"unit": unit}, MART_COMMIT)
         path = f"{table}/rows/unit={unit}"
         counted = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("mart"), F.lit(path).alias("path"), "rows")
         report = counted if report is None else report.unionByName(counted)
+    register_mart_views(spark, warehouse)
     return report
 
 
+def mart(spark: SparkSession, warehouse: str, name: str) -> DataFrame | None:
+    """The latest published version of a mart; null if there is none."""
+    table = f"{warehouse}/marts/{name}"
+    unit = tables.latest_unit(spark, table)
+    return None if unit is None else spark.read.parquet(f"{table}/rows/unit={unit}")
+
+
+def register_mart_views(spark: SparkSession, warehouse: str) -> None:
+    """Expose the latest version of every published mart as a temporary view of its name."""
+    found = {name: mart(spark, warehouse, name) for name in MARTS}
+    model.register_views(spark, {n: df for n, df in found.items() if df is not None})
+
+
 def publish_marts(spark: SparkSession, folder: str) -> DataFrame:
     """Refresh a new warehouse from ``folder`` and publish every mart over it."""
     warehouse = scratch_path(spark, "warehouse")

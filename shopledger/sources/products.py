@@ -1,13 +1,13 @@
 """Product JSON files: one row per array element, typed by exact field name.
 
-Files are parsed with Spark's variant type, so a bad value rejects only its
-own element and an unreadable file is rejected as a whole without
-disturbing the others.
+A file is cut into the texts of its elements first.  Each element is then
+parsed by itself, so a bad one is rejected alone and no limit on the size of
+one JSON value applies to a whole file.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopledger import schemas
@@ -26,6 +26,31 @@ _CONVERTERS = {
     "is_active": json_to_boolean,
 }
 
+# Spark's JSON functions take some spellings that JSON does not have.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def _is_one_value(content: Column) -> Column:
+    """Whether the text is exactly one JSON value.
+
+    Spark stops reading after the first value.  Inside a longer array, text after
+    the value is an error, or closes the array early, which then has the same
+    length whatever follows."""
+    def length(more: str) -> Column:
+        return F.json_array_length(F.concat(F.lit("["), content, F.lit(more + "]")))
+
+    return F.coalesce((length(",0") == 2) & (length(",0,0") == 3), F.lit(False))
+
+
+def json_elements(content: Column) -> Column:
+    """The texts of a JSON array's elements, or of the one value that is not an
+    array; null if the content is not one valid JSON value.
+
+    A string element comes without its quotes, so one that spells out an object
+    is taken for that object."""
+    array = F.when(content.rlike(r"^[ \t\r\n]*\["), content).otherwise(F.concat(F.lit("["), content, F.lit("]")))
+    return F.when(_is_one_value(content), F.from_json(array, "array<string>", _STRICT))
+
 
 def parse_product_files(files: DataFrame, dedupe: bool = True) -> tuple[DataFrame, DataFrame]:
     """Parse selected product files.
@@ -39,20 +64,15 @@ def parse_product_files(files: DataFrame, dedupe: bool = True) -> tuple[DataFram
     df = select_files(files, "product")
     if dedupe:
         df = df.dropDuplicates(["file_name", "landed_at"])
-    doc = F.try_parse_json(F.col("content"))
-    parsed = df.select("file_name", "landed_at", doc.alias("_doc"))
-    elements = (F.when(json_type(F.col("_doc")).startswith("ARRAY"),
-                       F.variant_get(F.col("_doc"), "$", "array<variant>"))
-                .otherwise(F.array(F.col("_doc"))))
-    parsed = parsed.withColumn("_elements", F.when(F.col("_doc").isNotNull(), elements))
+    parsed = df.select("file_name", "landed_at", json_elements(F.col("content")).alias("_elements"))
     file_summary = parsed.select(
         "file_name", "landed_at",
-        F.col("_doc").isNull().alias("bad_json"),
-        F.coalesce(F.size("_elements"), F.lit(0)).cast("bigint").alias("n_elements"))
+        F.col("_elements").isNull().alias("bad_json"),
+        F.when(F.col("_elements").isNull(), 0).otherwise(F.size("_elements")).cast("bigint").alias("n_elements"))
 
-    exploded = parsed.where(F.col("_doc").isNotNull()).select(
-        "file_name", "landed_at", F.posexplode("_elements").alias("_pos", "_e"))
-    is_object = json_type(F.col("_e")).startswith("OBJECT")
+    exploded = parsed.select("file_name", "landed_at", F.posexplode("_elements").alias("_pos", "_text")).select(
+        "file_name", "landed_at", "_pos", F.try_parse_json("_text").alias("_e"))
+    is_object = F.coalesce(json_type(F.col("_e")).startswith("OBJECT"), F.lit(False))
     typed, ok = [], is_object
     for field in schemas.PRODUCT_FIELDS:
         v = F.variant_get(F.col("_e"), f"$.{field.name}", "variant")

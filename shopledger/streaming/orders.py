@@ -67,8 +67,7 @@ def ingest_order_batch(batch: DataFrame, batch_id: int, warehouse: str) -> None:
     spark = batch.sparkSession
     table, unit = f"{warehouse}/raw/order", _attempt(batch_id)
     rows = select_files(batch, "order")
-    others = [u for u in tables.units(spark, table) if not u.startswith(_unit(batch_id))]
-    loaded = tables.read_units(spark, table, "rows", others)
+    loaded = tables.read_committed(spark, table, "rows", but_for=_unit(batch_id))
     if loaded is None:
         new = rows
     else:
@@ -146,9 +145,9 @@ def start_order_merge(spark: SparkSession, warehouse: str, publish_overview: boo
 
 def published_overview(spark: SparkSession, warehouse: str, before_unit: str | None = None) -> DataFrame | None:
     """The latest published overview (committed before ``before_unit``, if given)."""
-    versions = [u for u in tables.units(spark, f"{warehouse}/overview")
-                if before_unit is None or u < before_unit]
-    return tables.read_units(spark, f"{warehouse}/overview", "rows", versions[-1:]) if versions else None
+    table = f"{warehouse}/overview"
+    latest = tables.latest_unit(spark, table, before_unit)
+    return None if latest is None else spark.read.parquet(f"{table}/rows/unit={latest}")
 
 
 def _run(query: StreamingQuery) -> None:
@@ -164,7 +163,7 @@ def stream_order_files(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = scratch_path(spark, "stream")
     _run(start_order_ingest(spark, f"{folder.rstrip('/')}/order_rows*.parquet", warehouse))
     table = f"{warehouse}/raw/order"
-    return tables.read_units(spark, table, "rows", tables.units(spark, table)).select(*schemas.RAW_ORDER)
+    return tables.read_committed(spark, table, "rows").select(*schemas.RAW_ORDER)
 
 
 def stream_merge_orders(spark: SparkSession, folder: str) -> DataFrame:

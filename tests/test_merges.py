@@ -3,9 +3,9 @@ import os
 
 from pyspark.sql import functions as F
 
-from shopledger import schemas
+from shopledger import run, schemas
 from shopledger.operators.latest import merge_counts, upsert
-from shopledger.plans import audit, refresh, sales, tables
+from shopledger.plans import audit, publish, refresh, sales, tables
 from shopledger.plans.warehouse import Warehouse, current_orders, current_products
 from shopledger.streaming import orders as streams
 
@@ -144,9 +144,20 @@ def test_stream_keeps_landings_that_span_batches(spark, workdir):
     source.repartition(4).write.parquet(f"{workdir}/order_rows.parquet")
     streams.start_order_ingest(spark, f"{workdir}/order_rows.parquet", f"{workdir}/out", files_per_batch=1).awaitTermination()
     table = f"{workdir}/out/raw/order"
-    loaded = tables.read_units(spark, table, "rows", tables.units(spark, table))
+    loaded = tables.read_committed(spark, table, "rows")
     key = ["source_file_name", "landed_at", "source_file_row_number"]
     want = Warehouse(spark, sf("sf0.001")).raw_orders().count()
     assert loaded.select(*key).distinct().count() == loaded.select("transaction_id", *key).distinct().count() == want
     for folder in (workdir, sf("sf0.001")):
         assert streams.stream_order_files(spark, folder).count() == want
+
+
+def test_published_marts_answer_by_name(spark, workdir):
+    refresh.refresh(spark, sf("sf0.001"), workdir)
+    report = {r["mart"]: r["rows"] for r in publish.publish(spark, workdir).collect()}
+    assert set(report) == set(publish.MARTS)
+    for name in ("category_revenue_share", "customer_activity_trend"):
+        assert spark.sql(f"select * from {name}").count() == report[name] > 0
+    revenue = spark.sql("select sum(revenue) from category_revenue_share").first()[0]
+    batch = run.category_revenue_share(spark, sf("sf0.001")).agg(F.sum("revenue")).first()[0]
+    assert abs(revenue - batch) < 0.01
