@@ -64,6 +64,14 @@ def r2_pct(part: Column, whole: Column) -> Column:
     return r2_div(part.cast("decimal(38,2)") * F.lit(100), whole)
 
 
+def exact_mean(total: Column, count: Column) -> Column:
+    """``total / count`` as a struct that compares without rounding: whole cents,
+    then their fraction.  Exact for counts below 10^12; null on 0."""
+    cents, n = _hundredths(total), F.nullif(count, F.lit(0)).cast("decimal(12,0)")
+    rest = cents % n
+    return F.struct(((cents - rest) / n).cast(_INT).alias("cents"), (rest.cast("decimal(24,12)") / n).alias("part"))
+
+
 def ratio(num: Column, den: Column) -> Column:
     """Unrounded ratio: the exact sum as a double over the divisor; null on 0."""
     return F.when(den != 0, num.cast("double") / den.cast("double"))

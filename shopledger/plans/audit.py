@@ -129,15 +129,21 @@ def order_correction_log(raw_orders: DataFrame, current: DataFrame) -> DataFrame
 
 
 def orphan_orders_report(facts: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Current orders whose customer or product has no current master row."""
-    c = customers.select("customer_id", F.lit(True).alias("_has_customer"))
-    p = products.where(F.col("product_id").isNotNull()).select(
-        "product_id", F.lit(True).alias("_has_product"))
-    checked = facts.join(c, "customer_id", "left").join(p, "product_id", "left")
+    """Current orders whose customer or product has no current master row.
+
+    Missing ids are found among the distinct ones, so the busiest accounts
+    never meet in one task; orders then join the short lists of missing ids.
+    ``facts`` is read three times and is best a stored table."""
+    def missing(key: str, masters: DataFrame) -> DataFrame:
+        return (facts.select(key).distinct().join(masters.select(key), key, "left_anti")
+                .where(F.col(key).isNotNull()).withColumn(f"_no_{key}", F.lit(True)))
+
+    checked = (facts.join(missing("customer_id", customers), "customer_id", "left")
+               .join(missing("product_id", products), "product_id", "left"))
     return checked.select(
         "transaction_id", "customer_id", "product_id", "transaction_date", "total_amount",
-        F.col("_has_customer").isNull().alias("missing_customer"),
-        F.col("_has_product").isNull().alias("missing_product")).where(
+        (F.col("customer_id").isNull() | F.col("_no_customer_id").isNotNull()).alias("missing_customer"),
+        (F.col("product_id").isNull() | F.col("_no_product_id").isNotNull()).alias("missing_product")).where(
         F.col("missing_customer") | F.col("missing_product"))
 
 

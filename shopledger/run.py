@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shopledger import schemas
 from shopledger.plans import audit, customers, model, products, sales
 from shopledger.plans.warehouse import Warehouse
+from shopledger.session import scratch_path
 
 # Sales dates covered by the default calendar dimension.
 CALENDAR_START = "2020-01-01"
@@ -25,6 +26,14 @@ def _wh(spark: SparkSession, folder: str) -> Warehouse:
     return Warehouse(spark, folder)
 
 
+def _stored_orders(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """Current orders, merged once into a table of their own, for jobs that read
+    them several times: first for the latest date or the known ids, then again."""
+    path = scratch_path(spark, "orders")
+    _wh(spark, folder).orders().select(*columns).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 # Loading ----------------------------------------------------------------------
 def load_customer_files(spark: SparkSession, folder: str) -> DataFrame:
     return _wh(spark, folder).raw_customers().select(*schemas.RAW_CUSTOMER)
@@ -160,7 +169,8 @@ def rfm_revenue_concentration(spark: SparkSession, folder: str) -> DataFrame:
 
 def inactive_customers_90_days(spark: SparkSession, folder: str) -> DataFrame:
     wh = _wh(spark, folder)
-    return customers.inactive_customers(wh.orders(), wh.customers(), 90)
+    return customers.inactive_customers(
+        _stored_orders(spark, folder, "customer_id", "transaction_date"), wh.customers(), 90)
 
 
 def customer_retention_cohort(spark: SparkSession, folder: str) -> DataFrame:
@@ -168,17 +178,18 @@ def customer_retention_cohort(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_activity_trend(spark: SparkSession, folder: str) -> DataFrame:
-    return customers.customer_activity_trend(_wh(spark, folder).orders(), 30)
+    return customers.customer_activity_trend(_stored_orders(spark, folder, "customer_id", "transaction_date"), 30)
 
 
 def customer_lifecycle_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    return customers.customer_lifecycle_snapshot(_wh(spark, folder).orders(), 60)
+    return customers.customer_lifecycle_snapshot(
+        _stored_orders(spark, folder, "customer_id", "transaction_date", "total_amount"), 60)
 
 
 # Product marts ------------------------------------------------------------------
 def product_value_performance(spark: SparkSession, folder: str) -> DataFrame:
-    wh = _wh(spark, folder)
-    return products.product_value_performance(wh.orders(), wh.products(), 60)
+    orders = _stored_orders(spark, folder, "product_id", "transaction_date", "total_amount", "quantity")
+    return products.product_value_performance(orders, _wh(spark, folder).products(), 60)
 
 
 def monthly_top_revenue_category(spark: SparkSession, folder: str) -> DataFrame:
@@ -207,8 +218,8 @@ def category_pareto_analysis(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def product_revenue_growth(spark: SparkSession, folder: str) -> DataFrame:
-    wh = _wh(spark, folder)
-    return products.product_revenue_growth(wh.orders(), wh.products(), 30)
+    orders = _stored_orders(spark, folder, "product_id", "transaction_date", "total_amount")
+    return products.product_revenue_growth(orders, _wh(spark, folder).products(), 30)
 
 
 def top_growing_products(spark: SparkSession, folder: str) -> DataFrame:
@@ -227,7 +238,8 @@ def order_correction_log(spark: SparkSession, folder: str) -> DataFrame:
 
 def orphan_orders_report(spark: SparkSession, folder: str) -> DataFrame:
     wh = _wh(spark, folder)
-    return audit.orphan_orders_report(wh.orders(), wh.customers(), wh.products())
+    orders = _stored_orders(spark, folder, "transaction_id", "customer_id", "product_id", "transaction_date", "total_amount")
+    return audit.orphan_orders_report(orders, wh.customers(), wh.products())
 
 
 def revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:

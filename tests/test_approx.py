@@ -30,3 +30,18 @@ def test_approx_rfm_scores_close_and_monotone(spark):
     a = approx.select("frequency", "f_score").collect()
     by_value = sorted(a)
     assert all(x["f_score"] <= y["f_score"] for x, y in zip(by_value, by_value[1:]))
+
+
+def test_approx_rfm_splits_customers_with_equal_measures(spark):
+    # 600 of 700 customers have one order, all on one day and of one amount.
+    orders = F.when(F.col("id") % 7 == 0, F.col("id") % 13 + 2).otherwise(1).cast("int")
+    facts = spark.range(1, 701).select(
+        F.col("id").alias("customer_id"), F.explode(F.sequence(F.lit(1), orders)),
+        F.lit("2023-01-05").cast("date").alias("transaction_date"), F.lit(5.0).alias("total_amount"))
+    exact = customers.rfm_segmentation(facts).alias("e")
+    joined = exact.join(customers.approx_rfm_segmentation(facts).alias("a"), "customer_id")
+    for score in ("r_score", "f_score", "m_score"):
+        off = F.abs(F.col(f"e.{score}") - F.col(f"a.{score}"))
+        assert joined.agg(F.max(off), F.sum(off)).first()[0] <= 1
+        assert joined.where(off > 0).count() <= 4 * 7 + 4
+    assert customers.approx_rfm_segmentation(facts.limit(0)).count() == 0

@@ -130,3 +130,16 @@ def test_sales_calendar_spans_sales_days(spark):
     assert [r["date_day"] for r in cal] == [dt.date(2020, 12, 30) + dt.timedelta(days=i) for i in range(4)]
     assert cal[2]["week_num"] == 53 and cal[2]["month_name"] == "Jan" and cal[2]["quarter"] == 1
     assert model.sales_calendar(facts(spark, [("T3", 1, 1, 1.0, None)])).count() == 0
+
+
+def test_equal_means_from_different_sale_counts_share_a_rank(spark):
+    sold = [("t0", 1, 1, 29.99, A)] + [(f"u{i}", 1, 2, 29.99, A) for i in range(7)] + [("v", 1, 3, 29.98, A)]
+    ranked = products.product_value_performance(facts(spark, sold), dims(spark, [1, 2, 3]).withColumn("brand", F.lit("B")))
+    assert rows(ranked, "product_id", "avg_transaction_value", "value_rank") == [(1, 29.99, 1), (2, 29.99, 1), (3, 29.98, 3)]
+
+
+def test_seasonality_averages_over_years_with_sales(spark):
+    data = [("a", 1, 1, 30.0, dt.date(2022, 1, 5)), ("b", 1, 1, 50.0, dt.date(2023, 1, 9)),
+            ("c", 1, 1, 40.0, dt.date(2022, 3, 5)), ("d", 1, 1, 20.0, dt.date(2023, 7, 5)), ("e", 1, 1, 9.0, None)]
+    found = sales.sales_monthly_seasonality(facts(spark, data))
+    assert rows(found, *found.columns) == [("Jan", 40.0, 40.0, 1), ("Jul", 20.0, 20.0, 3), ("Mar", 40.0, 40.0, 1)]
