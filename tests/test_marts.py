@@ -5,7 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from shopledger.operators.ranking import ntile, rank_desc, running_total_desc
-from shopledger.plans import customers, products, sales
+from shopledger.plans import audit, customers, products, sales
 
 from conftest import rows
 
@@ -143,3 +143,12 @@ def test_seasonality_averages_over_years_with_sales(spark):
             ("c", 1, 1, 40.0, dt.date(2022, 3, 5)), ("d", 1, 1, 20.0, dt.date(2023, 7, 5)), ("e", 1, 1, 9.0, None)]
     found = sales.sales_monthly_seasonality(facts(spark, data))
     assert rows(found, *found.columns) == [("Jan", 40.0, 40.0, 1), ("Jul", 20.0, 20.0, 3), ("Mar", 40.0, 40.0, 1)]
+
+
+def test_orphan_orders_name_the_missing_side(spark):
+    orders = facts(spark, [("known", 1, 1, 5.0, A), ("no customer", 9, 1, 5.0, A), ("no product", 1, 9, 5.0, A),
+                           ("null ids", None, None, 5.0, A), ("both", 9, 9, 5.0, A)])
+    people = spark.createDataFrame([(1,), (2,)], "customer_id bigint")
+    found = audit.orphan_orders_report(orders, people, dims(spark, [1, None]))
+    assert rows(found, "transaction_id", "missing_customer", "missing_product") == [
+        ("both", True, True), ("no customer", True, False), ("no product", False, True), ("null ids", True, True)]
