@@ -148,15 +148,15 @@ def orphan_orders_report(facts: DataFrame, customers: DataFrame, products: DataF
 
 
 def classify_raw_orders(raw_orders: DataFrame) -> DataFrame:
-    """Label each raw order row ``dropped``, ``superseded`` or ``current``."""
-    passing = raw_orders.where(passes_order_rules())
-    latest = passing.groupBy("transaction_id").agg(F.max(F.struct(*ORDER)).alias("_latest"))
-    kept = passing.join(latest, "transaction_id").withColumn(
-        "_status", F.when(F.struct(*ORDER) == F.col("_latest"), "current").otherwise("superseded")
-    ).drop("_latest")
-    dropped = raw_orders.where(~F.coalesce(passes_order_rules(), F.lit(False))).withColumn(
-        "_status", F.lit("dropped"))
-    return kept.unionByName(dropped)
+    """Label each raw order row ``dropped``, ``superseded`` or ``current``, in one pass.
+
+    Only rows that pass the order rules compete for being current; the others
+    are spread by their place of landing, so they never meet in one task."""
+    passes = F.coalesce(passes_order_rules(), F.lit(False))
+    versions = Window.partitionBy(F.when(passes, F.col("transaction_id")), F.when(~passes, F.xxhash64(*ORDER)))
+    newest_first = F.row_number().over(versions.orderBy(*[F.col(c).desc() for c in ORDER]))
+    return raw_orders.withColumn("_newest", newest_first).withColumn(
+        "_status", F.when(~passes, "dropped").when(F.col("_newest") == 1, "current").otherwise("superseded"))
 
 
 def revenue_reconciliation(raw_orders: DataFrame) -> DataFrame:
@@ -176,6 +176,29 @@ def revenue_reconciliation(raw_orders: DataFrame) -> DataFrame:
         "raw_amount", F.coalesce("current_amount", F.lit(0.0)).alias("current_amount"))
 
 
+def late_arrival_profile(raw_orders: DataFrame) -> DataFrame:
+    """How many days after the sale rows land, per file source and sales month.
+
+    Rows are counted per delay first; the percentiles are then exact and read
+    from a few hundred counts a group instead of its rows."""
+    name = F.col("source_file_name")
+    source = F.when(name.contains("_"), F.regexp_replace(F.substring_index(name, "_", -1), r"\.parquet\z", ""))
+    delays = raw_orders.where(F.col("transaction_date").isNotNull()).groupBy(
+        source.alias("source"), F.trunc("transaction_date", "month").alias("sales_month"),
+        F.datediff(F.to_date("landed_at"), F.col("transaction_date")).alias("_days")).agg(F.count(F.lit(1)).alias("_rows"))
+    group = Window.partitionBy("source", "sales_month")
+    upto = F.sum("_rows").over(group.orderBy("_days"))
+    counted = delays.withColumn("_upto", upto).withColumn("_all", F.sum("_rows").over(group))
+
+    def percentile(percent: int) -> Column:
+        reached = F.col("_upto") * 100 >= F.col("_all") * percent
+        return F.min(F.when(reached, F.col("_days"))).alias(f"p{percent}_days")
+
+    return counted.groupBy("source", "sales_month").agg(
+        F.sum("_rows").alias("landed_rows"), percentile(50), percentile(90), percentile(99),
+        F.max("_days").alias("max_days"))
+
+
 def month_close(month: Column) -> Column:
     """00:00 on the eighth day of the month after ``month``."""
     return F.date_add(F.add_months(month, 1), 7).cast("timestamp_ntz")

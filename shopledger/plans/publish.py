@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from shopledger.plans import customers, model, products, refresh, sales, tables
 from shopledger.session import scratch_path
 
 CALENDAR_START, CALENDAR_DAYS, RFM_AS_OF = "2020-01-01", 1461, "2023-12-31"
-MART_COMMIT = "unit string"
+MART_COMMIT = "unit string, source string"
 
 
 def mart_builders(f: DataFrame, c: DataFrame, p: DataFrame) -> dict[str, Callable[[], DataFrame]]:
@@ -52,17 +53,34 @@ def mart_builders(f: DataFrame, c: DataFrame, p: DataFrame) -> dict[str, Callabl
 MARTS = tuple(mart_builders(None, None, None))
 
 
-def publish(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Publish a new version of ``marts/<name>`` for every mart from the star
-    schema and expose it as a view; returns one row per mart with its row count."""
+def _star_version(spark: SparkSession, warehouse: str) -> str:
+    """The latest merges into the current tables, which say what the marts are built from."""
+    return " ".join(str(tables.latest_unit(spark, f"{warehouse}/current/{entity}")) for entity in refresh.ENTITIES)
+
+
+def _built_from(spark: SparkSession, table: str, version: str) -> str | None:
+    """The unit of a mart that was built from ``version``, if there is one."""
+    done = tables.committed(spark, table)
+    return None if done is None else done.where(F.col("source") == version).agg(F.max("unit")).first()[0]
+
+
+def publish(spark: SparkSession, warehouse: str, names: Iterable[str] = MARTS) -> DataFrame:
+    """Publish ``marts/<name>`` for the named marts from the star schema and
+    expose them as views; returns one row per mart with its row count.
+
+    A mart is written anew only if a merge has changed the current tables since
+    its last version; otherwise that version stays."""
     f = refresh.star_table(spark, warehouse, "fact_orders")
     c = refresh.star_table(spark, warehouse, "dim_customer")
     p = refresh.star_table(spark, warehouse, "dim_product")
-    report = None
-    for name, build in mart_builders(f, c, p).items():
-        table, unit = f"{warehouse}/marts/{name}", tables.new_unit_id()
-        tables.write_unit(build(), table, "rows", unit)
-        tables.commit(spark, table, {"unit": unit}, MART_COMMIT)
+    builders, version, report = mart_builders(f, c, p), _star_version(spark, warehouse), None
+    for name in names:
+        table = f"{warehouse}/marts/{name}"
+        unit = _built_from(spark, table, version)
+        if unit is None:
+            unit = tables.new_unit_id()
+            tables.write_unit(builders[name](), table, "rows", unit)
+            tables.commit(spark, table, {"unit": unit, "source": version}, MART_COMMIT)
         path = f"{table}/rows/unit={unit}"
         counted = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("mart"), F.lit(path).alias("path"), "rows")
@@ -89,3 +107,44 @@ def publish_marts(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = scratch_path(spark, "warehouse")
     refresh.refresh(spark, folder, warehouse)
     return publish(spark, warehouse)
+
+
+# Topic, mart, label and measure of the headline questions that ask for the largest measure.
+LEADERS = (
+    ("category", "category_revenue_share", "category", "revenue"),
+    ("country", "country_sales_performance", "country", "total_revenue"),
+    ("month", "sales_monthly_seasonality", "month_name", "average_monthly_revenue"),
+    ("segment", "customer_segment_performance", "customer_segment", "total_revenue"),
+    ("age_group", "age_group_spending", "customer_age_bracket", "total_spend"),
+    ("payment_method", "payment_method_performance", "payment_method", "avg_order_value"),
+    ("best_product", "product_revenue_contribution", "product_id", "revenue"),
+)
+
+
+def headline_answers(spark: SparkSession) -> DataFrame:
+    """``(topic, answer, value)`` from the published marts, each read by its name; ties are all kept."""
+    def answers(topic: str, rows: DataFrame, label: str, measure: str) -> DataFrame:
+        return rows.select(F.lit(topic).alias("topic"), F.col(label).cast("string").alias("answer"),
+                           F.col(measure).cast("double").alias("value"))
+
+    def extreme(name: str, measure: str, pick: Callable) -> DataFrame:
+        table = spark.table(name)
+        return table.where(F.col(measure) == table.agg(pick(measure)).scalar())
+
+    statuses = (spark.table("customer_lifecycle_snapshot").where(F.col("customer_id").isNotNull())
+                .groupBy("customer_status").agg(F.count(F.lit(1)).alias("customers")))
+    found = [answers(topic, extreme(name, measure, F.max), label, measure) for topic, name, label, measure in LEADERS]
+    found += [
+        answers("worst_product", extreme("product_revenue_contribution", "revenue", F.min), "product_id", "revenue"),
+        answers("recent_product", spark.table("product_value_performance").where(F.col("value_rank") == 1),
+                "product_id", "avg_transaction_value"),
+        answers("customer_status", statuses, "customer_status", "customers")]
+    return reduce(DataFrame.unionByName, found)
+
+
+def business_answers(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh a new warehouse from ``folder``, publish the marts the headline questions need, and answer them."""
+    warehouse = scratch_path(spark, "warehouse")
+    refresh.refresh(spark, folder, warehouse)
+    publish(spark, warehouse, [name for _, name, _, _ in LEADERS] + ["product_value_performance", "customer_lifecycle_snapshot"])
+    return headline_answers(spark)

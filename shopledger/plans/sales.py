@@ -128,6 +128,32 @@ def payment_method_performance(facts: DataFrame) -> DataFrame:
         .alias("transaction_share_percent"))
 
 
+def store_channel_performance(facts: DataFrame) -> DataFrame:
+    """Per sales channel as stored: transactions, buyers, mean order, revenue and shares.
+
+    Facts are first reduced to one row per channel and buyer.  A buyer of
+    several channels is counted once, at the first of them, for the number of
+    all buyers that the buyers' shares are taken of."""
+    pairs = facts.groupBy("store_type", "customer_id").agg(
+        F.count(F.lit(1)).alias("_transactions"), money_sum("total_amount").alias("_revenue"),
+        F.count("total_amount").alias("_amounts"))
+    place = F.row_number().over(Window.partitionBy("customer_id").orderBy("store_type"))
+    per_channel = pairs.withColumn("_place", place).groupBy("store_type").agg(
+        F.sum("_transactions").alias("total_transactions"),
+        F.count("customer_id").alias("total_customers"),
+        F.count_if((F.col("_place") == 1) & F.col("customer_id").isNotNull()).alias("_new"),
+        F.sum("_revenue").alias("_revenue"), F.sum("_amounts").alias("_n"))
+    everything = Window.partitionBy()
+    return per_channel.select(
+        "store_type", "total_transactions", "total_customers",
+        r2_div(F.col("_revenue"), F.col("_n")).alias("avg_order_value"),
+        r2(F.col("_revenue")).alias("total_revenue"),
+        r2_pct(F.col("total_transactions"), F.sum("total_transactions").over(everything))
+        .alias("transaction_share_percent"),
+        r2_pct(F.col("total_customers"), F.sum("_new").over(everything)).alias("customer_share_percent"),
+        r2_pct(F.col("_revenue"), F.sum("_revenue").over(everything)).alias("revenue_share_percent"))
+
+
 def per_customer(facts: DataFrame) -> DataFrame:
     """Facts aggregated to one row per customer id (null ids dropped), the
     grain at which they meet the customer dimension."""

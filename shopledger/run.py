@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shopledger import schemas
-from shopledger.plans import audit, customers, model, products, sales
+from shopledger.plans import audit, customers, forecasts, landing_check, model, pricing, products, sales
 from shopledger.plans.warehouse import Warehouse
 from shopledger.session import scratch_path
 
@@ -63,6 +63,11 @@ def load_audit_by_file(spark: SparkSession, folder: str) -> DataFrame:
     return audit.load_audit_by_file(_wh(spark, folder))
 
 
+def landing_contract_check(spark: SparkSession, folder: str) -> DataFrame:
+    wh = _wh(spark, folder)
+    return landing_check.landing_contract_check(wh.feed("customer"), wh.feed("product"))
+
+
 # Current state and star schema ---------------------------------------------------
 def merge_customers(spark: SparkSession, folder: str) -> DataFrame:
     return _wh(spark, folder).customers()
@@ -126,6 +131,10 @@ def payment_method_performance(spark: SparkSession, folder: str) -> DataFrame:
     return sales.payment_method_performance(_wh(spark, folder).orders())
 
 
+def store_channel_performance(spark: SparkSession, folder: str) -> DataFrame:
+    return sales.store_channel_performance(_wh(spark, folder).orders())
+
+
 def country_sales_performance(spark: SparkSession, folder: str) -> DataFrame:
     wh = _wh(spark, folder)
     return sales.country_sales_performance(wh.orders(), wh.customers())
@@ -230,6 +239,30 @@ def top_declining_products(spark: SparkSession, folder: str) -> DataFrame:
     return products.top_declining_products(product_revenue_growth(spark, folder))
 
 
+def product_price_history(spark: SparkSession, folder: str) -> DataFrame:
+    return pricing.product_price_history(_wh(spark, folder).raw_products())
+
+
+def price_realization(spark: SparkSession, folder: str) -> DataFrame:
+    wh = _wh(spark, folder)
+    return pricing.price_realization(wh.orders(), wh.raw_products())
+
+
+def refund_rate_by_product(spark: SparkSession, folder: str) -> DataFrame:
+    return pricing.refund_rate_by_product(_wh(spark, folder).raw_orders(dedupe=False))
+
+
+# Forecasts --------------------------------------------------------------------------
+def customer_lifetime_value(spark: SparkSession, folder: str) -> DataFrame:
+    orders = _stored_orders(spark, folder, "customer_id", "transaction_date", "total_amount")
+    return forecasts.customer_lifetime_value(orders, _wh(spark, folder).customers())
+
+
+def demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    orders = _stored_orders(spark, folder, "product_id", "transaction_date", "quantity")
+    return forecasts.demand_forecast(orders, _wh(spark, folder).products())
+
+
 # Audits -----------------------------------------------------------------------------
 def order_correction_log(spark: SparkSession, folder: str) -> DataFrame:
     wh = _wh(spark, folder)
@@ -246,6 +279,10 @@ def revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return audit.revenue_reconciliation(_wh(spark, folder).raw_orders())
 
 
+def late_arrival_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return audit.late_arrival_profile(_wh(spark, folder).raw_orders())
+
+
 def month_end_revenue_restatement(spark: SparkSession, folder: str) -> DataFrame:
     wh = _wh(spark, folder)
     return audit.month_end_revenue_restatement(wh.raw_orders(dedupe=False), wh.orders(keep_order=True))
