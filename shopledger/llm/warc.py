@@ -5,15 +5,17 @@ digest to find the capture that keeps each payload; the others become
 ``revisit`` records that refer to it.  A revisit still carries its own HTTP
 header, and so the length of the payload it left out.
 
-Archives are plain text files to Spark: a record ends with two line breaks,
+Archives are gzipped text files to Spark: a record ends with two line breaks,
 which is the line separator they are written with.  :func:`read_archives`
 follows the lengths in the headers, so payloads may hold anything.
 """
 
 from __future__ import annotations
 
-import re
+import gzip
 from collections.abc import Iterator
+from io import BytesIO
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,7 +28,6 @@ ID_PREFIX = "urn:capture:"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 READ_SCHEMA = ("record_id long, url string, record_type string, refers_to long, payload_digest string, "
                "payload_bytes long, payload binary")
-_FIELD = re.compile(rb"\r\n([^:\r\n]+):[ \t]*([^\r\n]*)")
 
 
 def resolve_revisits(captures: DataFrame, min_bytes: int = MIN_SHARED_BYTES) -> DataFrame:
@@ -75,7 +76,7 @@ def _record(written_at: str) -> Column:
 
 def write_archives(captures: DataFrame, path: str, written_at: str, record_id: str = "record_id", url: str = "url",
                    payload: str = "payload", min_bytes: int = MIN_SHARED_BYTES) -> None:
-    """Write every capture to WARC files in the new folder ``path``.
+    """Write every capture to gzipped WARC files in the new folder ``path``.
 
     ``payload`` is a string; null counts as empty.  ``written_at`` is the
     records' date, like ``2024-05-01T00:00:00Z``.  Ids must be distinct and
@@ -88,30 +89,28 @@ def write_archives(captures: DataFrame, path: str, written_at: str, record_id: s
                             F.octet_length(body).cast("long").alias("payload_bytes"))
     revisits = resolve_revisits(plain, min_bytes)
     (plain.join(revisits, "record_id", "left").select(_record(written_at).alias("value"))
-     .write.option("lineSep", RECORD_END).text(path))
+     .write.option("lineSep", RECORD_END).option("compression", "gzip").text(path))
 
 
-def _parsed(archive: memoryview) -> Iterator[tuple]:
+def _fields(stream: BinaryIO) -> dict[bytes, bytes]:
+    """The header fields up to the next empty line, by lower-case name; none at the end of the archive."""
+    fields = {}
+    while line := stream.readline().rstrip(b"\r\n"):
+        name, _, value = line.partition(b":")
+        fields[name.lower()] = value.strip()
+    return fields
+
+
+def _parsed(archive: BinaryIO) -> Iterator[tuple]:
     """Every record of one archive, found by the lengths in the headers."""
-    data, at = archive, 0
-    while at < len(data):
-        head, body = _head(data, at)
-        size = int(head[b"content-length"])
-        http, payload = _head(data, body)
-        stored = data[payload:body + size]
+    while head := _fields(archive):
+        block = BytesIO(archive.read(int(head[b"content-length"])))
+        http = _fields(block)
+        archive.read(len(RECORD_END))
         number = lambda field: int(head[field].strip(b"<>").rpartition(b":")[2]) if field in head else None
         yield (number(b"warc-record-id"), head[b"warc-target-uri"].decode(), head[b"warc-type"].decode(),
                number(b"warc-refers-to"), head[b"warc-payload-digest"].partition(b":")[2].decode(),
-               int(http[b"content-length"]), bytes(stored) if head[b"warc-type"] == b"response" else None)
-        at = body + size + len(RECORD_END)
-
-
-def _head(data: memoryview, at: int) -> tuple[dict[bytes, bytes], int]:
-    """The header fields that begin at ``at``, by lower-case name, and where they end."""
-    size = 1024
-    while (end := bytes(data[at:at + size]).find(b"\r\n\r\n")) < 0:
-        size *= 2
-    return {k.lower(): v for k, v in _FIELD.findall(bytes(data[at:at + end]))}, at + end + 4
+               int(http[b"content-length"]), block.read() if head[b"warc-type"] == b"response" else None)
 
 
 def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,7 +119,7 @@ def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for archive in batch.column(0):
             rows, size = [], 0
-            for row in _parsed(memoryview(archive.as_buffer())):
+            for row in _parsed(gzip.GzipFile(fileobj=pa.BufferReader(archive.as_buffer()))):
                 rows.append(row)
                 size += len(row[-1] or b"")
                 if size > 8 << 20:
