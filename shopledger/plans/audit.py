@@ -10,7 +10,9 @@ from shopledger import schemas
 from shopledger.functions.money import as_double, money, money_sum
 from shopledger.plans.warehouse import (Warehouse, clean_customers, clean_orders, clean_products,
                                         passes_order_rules)
+from shopledger.sources.customers import parse_customer_lines
 from shopledger.sources.landing import is_selected, select_files
+from shopledger.sources.products import product_outcomes
 
 ORDER = schemas.LANDING_ORDER
 
@@ -76,31 +78,19 @@ def load_rejects(wh: Warehouse) -> DataFrame:
 
 
 def load_audit_by_file(wh: Warehouse) -> DataFrame:
-    """Records read, loaded and rejected per selected landing."""
-    lines = select_files(wh.feed("customer"), "customer")
-    landings = lines.select("file_name", "landed_at").distinct()
-    parsed = wh.parsed_customers()
-    counts = parsed.groupBy("file_name", "landed_at").agg(
-        F.count(F.lit(1)).alias("records_read"),
-        F.count_if(F.col("reason").isNull()).alias("records_loaded"),
-        F.count_if(F.col("reason").isNotNull()).alias("records_rejected"))
-    customers = landings.join(counts, ["file_name", "landed_at"], "left").select(
-        F.lit("customer").alias("entity"), "file_name", "landed_at",
-        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
-          for c in ("records_read", "records_loaded", "records_rejected")],
-        F.lit(False).alias("file_rejected"))
-
-    elements, files = wh.parsed_products()
-    per_file = elements.groupBy("file_name", "landed_at").agg(
-        F.count_if(F.col("reason").isNull()).alias("_loaded"),
-        F.count_if(F.col("reason").isNotNull()).alias("_rejected"))
-    products = files.join(per_file, ["file_name", "landed_at"], "left").select(
-        F.lit("product").alias("entity"), "file_name", "landed_at",
-        F.col("n_elements").alias("records_read"),
-        F.coalesce("_loaded", F.lit(0)).cast("bigint").alias("records_loaded"),
-        (F.coalesce("_rejected", F.lit(0)) + F.when(F.col("bad_json"), 1).otherwise(0))
-        .cast("bigint").alias("records_rejected"),
-        F.col("bad_json").alias("file_rejected"))
+    """Records read, loaded and rejected per selected landing, from one pass over each feed."""
+    accepted = F.col("reason").isNull()
+
+    def per_landing(entity: str, records: DataFrame, is_record: Column, bad_file: Column) -> DataFrame:
+        bad = F.bool_or(bad_file)
+        return records.groupBy("file_name", "landed_at").agg(
+            F.count_if(is_record).alias("records_read"), F.count_if(is_record & accepted).alias("records_loaded"),
+            (F.count_if(is_record & ~accepted) + bad.cast("bigint")).alias("records_rejected"),
+            bad.alias("file_rejected")).select(F.lit(entity).alias("entity"), "*")
+
+    lines = parse_customer_lines(wh.feed("customer"), first_line=1)
+    customers = per_landing("customer", lines, F.col("line_no") > 1, F.lit(False))
+    products = per_landing("product", product_outcomes(wh.feed("product")), F.col("record_no").isNotNull(), F.col("bad_json"))
 
     rows = select_files(wh.feed("order"), "order")
     orders = rows.groupBy("file_name", "landed_at").agg(

@@ -14,7 +14,7 @@ _WHOLE_NUMBER_FIELDS = {"customer_id", "age", "total_purchases"}
 _DATE_FIELDS = {"registration_date"}
 
 
-def parse_customer_lines(lines: DataFrame, dedupe: bool = True) -> DataFrame:
+def parse_customer_lines(lines: DataFrame, dedupe: bool = True, first_line: int = 2) -> DataFrame:
     """Parse the data lines of selected customer files.
 
     Returns one row per data line (line 1 of every file is its header) with
@@ -22,9 +22,10 @@ def parse_customer_lines(lines: DataFrame, dedupe: bool = True) -> DataFrame:
     minus one) and ``reason``: null for an accepted line, ``field_count`` for
     a line without exactly nine fields, ``conversion`` for a field that does
     not convert.  The line loses one trailing carriage return and is split at
-    every comma; quotes are ordinary text.
+    every comma; quotes are ordinary text.  With ``first_line=1`` the header is
+    parsed as well, so that files without data lines show up.
     """
-    df = select_files(lines, "customer").where(F.col("line_no") > 1)
+    df = select_files(lines, "customer").where(F.col("line_no") >= first_line)
     if dedupe:
         df = df.dropDuplicates(["file_name", "landed_at", "line_no"])
     body = F.regexp_replace(F.col("line"), r"\r\z", "")

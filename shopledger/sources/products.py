@@ -52,26 +52,25 @@ def json_elements(content: Column) -> Column:
     return F.when(_is_one_value(content), F.from_json(array, "array<string>", _STRICT))
 
 
-def parse_product_files(files: DataFrame, dedupe: bool = True) -> tuple[DataFrame, DataFrame]:
-    """Parse selected product files.
-
-    Returns ``(elements, files)``.  ``elements`` has one row per array
-    element with the landing columns, ``record_no`` (1-based position), the
-    eight typed fields and ``reason`` (null, or ``conversion`` for an element
-    that is not an object or holds a value that does not convert).  ``files``
-    has one row per landing with ``bad_json`` and ``n_elements``.
-    """
+def _selected(files: DataFrame, dedupe: bool) -> DataFrame:
+    """``_elements`` per selected product file, null if the file is not valid JSON."""
     df = select_files(files, "product")
     if dedupe:
         df = df.dropDuplicates(["file_name", "landed_at"])
-    parsed = df.select("file_name", "landed_at", json_elements(F.col("content")).alias("_elements"))
-    file_summary = parsed.select(
-        "file_name", "landed_at",
-        F.col("_elements").isNull().alias("bad_json"),
-        F.when(F.col("_elements").isNull(), 0).otherwise(F.size("_elements")).cast("bigint").alias("n_elements"))
-
-    exploded = parsed.select("file_name", "landed_at", F.posexplode("_elements").alias("_pos", "_text")).select(
-        "file_name", "landed_at", "_pos", F.try_parse_json("_text").alias("_e"))
+    return df.select("file_name", "landed_at", json_elements(F.col("content")).alias("_elements"))
+
+
+def product_outcomes(files: DataFrame, dedupe: bool = True) -> DataFrame:
+    """One row per array element of the selected product files, and one for each file without any.
+
+    Columns are the landing's, ``bad_json``, ``record_no`` (1-based position, null
+    for a file without elements), the eight typed fields and ``reason`` (null, or
+    ``conversion`` for an element that is not an object or holds a value that
+    does not convert)."""
+    exploded = _selected(files, dedupe).select(
+        "file_name", "landed_at", F.col("_elements").isNull().alias("bad_json"),
+        F.posexplode_outer("_elements").alias("_pos", "_text")).select(
+        "file_name", "landed_at", "bad_json", "_pos", F.try_parse_json("_text").alias("_e"))
     is_object = F.coalesce(json_type(F.col("_e")).startswith("OBJECT"), F.lit(False))
     typed, ok = [], is_object
     for field in schemas.PRODUCT_FIELDS:
@@ -79,10 +78,21 @@ def parse_product_files(files: DataFrame, dedupe: bool = True) -> tuple[DataFram
         value = _CONVERTERS[field.name](v)
         typed.append(F.when(is_object, value).cast(field.dataType).alias(field.name))
         ok = ok & json_converted(v, value)
-    element_rows = exploded.select(
-        "file_name", "landed_at", (F.col("_pos") + 1).cast("bigint").alias("record_no"),
-        *typed, F.when(~ok, F.lit("conversion")).alias("reason"))
-    return element_rows, file_summary
+    return exploded.select(
+        "file_name", "landed_at", "bad_json", (F.col("_pos") + 1).cast("bigint").alias("record_no"),
+        *typed, F.when(F.col("_pos").isNotNull() & ~ok, F.lit("conversion")).alias("reason"))
+
+
+def parse_product_files(files: DataFrame, dedupe: bool = True) -> tuple[DataFrame, DataFrame]:
+    """``(elements, files)`` of the selected product files.
+
+    ``elements`` has the rows of :func:`product_outcomes` that are elements;
+    ``files`` has one row per landing with ``bad_json`` and ``n_elements``."""
+    elements = product_outcomes(files, dedupe).where(F.col("record_no").isNotNull()).drop("bad_json")
+    summary = _selected(files, dedupe).select(
+        "file_name", "landed_at", F.col("_elements").isNull().alias("bad_json"),
+        F.coalesce(F.array_size("_elements"), F.lit(0)).cast("bigint").alias("n_elements"))
+    return elements, summary
 
 
 def product_rows(elements: DataFrame, loaded_at=None) -> DataFrame:
