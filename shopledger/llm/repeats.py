@@ -1,14 +1,18 @@
 """Removal of lines and sentences that repeat across documents.
 
-A document is cut into units: its lines, and the sentences of lines that hold
-several.  A unit is normalised (case folded, white space collapsed) and hashed
-to 128 bits.  Of all units with the same digest the earliest one, by document
-id and then position, stays; the others are cut out of their texts.  Every cut
-is reported as a character range of the original text.
-
-Only lines of at least ``MIN_LINE_WORDS`` words and sentences of at least
-``MIN_SENTENCE_WORDS`` count, as shorter ones recur in unrelated texts.  A line
-that stays may lose a sentence, but only one that an earlier document keeps.
+A document is cut into units: its lines, the sentences of lines that hold
+several, and runs of neighbours around every line or sentence too short to
+stand alone.  A unit is normalised (case folded, white space collapsed) and
+hashed to 128 bits.  Of all units with the same digest the earliest one, by
+document id and then position, stays; the others are cut out of their texts.
+Every cut is reported as a character range of the original text.
+
+Lines under ``MIN_LINE_WORDS`` words and sentences under ``MIN_SENTENCE_WORDS``
+recur in unrelated texts.  They go only as part of a run of at least
+``MIN_RUN_WORDS`` words that repeats.  One such run starts and one ends at every
+short piece, so a repeated passage of whole sentences goes entirely from twice
+that length on, whatever surrounds it.  A line that stays may lose a sentence,
+but only one that an earlier document keeps.
 """
 
 from __future__ import annotations
@@ -25,29 +29,68 @@ from xxhash import xxh3_128_digest
 
 MIN_LINE_WORDS = 5
 MIN_SENTENCE_WORDS = 8
+MIN_RUN_WORDS = 16
 LINE = re.compile(r"[^\n]+")
-# A sentence ends at closing punctuation before white space, or at the end of its line.
-SENTENCE = re.compile(r"[^\s][^\n]*?(?:[.!?…](?=\s)|$)")
+# A sentence ends at closing punctuation before white space, at a full-width mark, or at the end of its line.
+SENTENCE = re.compile(r"[^\s][^\n]*?(?:[.!?…](?=\s)|[。！？｡]|$)")
+# Letters of scripts without spaces between words: Thai to Tibetan, Burmese, Khmer, kana and Han.
+UNSPACED = re.compile("[\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
+UNSPACED_LETTERS_PER_WORD = 2
 UNIT_SCHEMA = "doc_id long, digest binary, start int, stop int"
 # Units handed back to Spark at a time.
 BATCH_UNITS = 20_000
 
 
+def _digest(normal: str) -> bytes:
+    return xxh3_128_digest(normal.encode("utf-8", "surrogatepass"))
+
+
+def _normal(part: str, spaced: bool) -> tuple[str, int]:
+    """The normalised text and its number of words."""
+    tokens = part.casefold().split()
+    return " ".join(tokens), len(tokens) + (0 if spaced else len(UNSPACED.findall(part)) // UNSPACED_LETTERS_PER_WORD)
+
+
+def _runs(pieces: list[tuple[str, int, int, int]], short: list[int]) -> Iterator[tuple[bytes, int, int]]:
+    """The shortest long enough runs of pieces that start or end at a short one."""
+    found = set()
+    for k in short:
+        for step in (1, -1):
+            end, words = k, pieces[k][1]
+            while words < MIN_RUN_WORDS and 0 <= end + step < len(pieces):
+                end += step
+                words += pieces[end][1]
+            if words >= MIN_RUN_WORDS:
+                found.add((min(k, end), max(k, end)))
+    for first, last in sorted(found):
+        yield _digest(" ".join(p[0] for p in pieces[first:last + 1])), pieces[first][2], pieces[last][3]
+
+
 def units(text: str) -> Iterator[tuple[bytes, int, int]]:
-    """``(digest, start, stop)`` of the lines and sentences of a text that can repeat."""
+    """``(digest, start, stop)`` of the lines, sentences and runs of a text that can repeat."""
+    spaced = text.isascii() or not UNSPACED.search(text)
+    pieces: list[tuple[str, int, int, int]] = []
+    short: list[int] = []
     for found in LINE.finditer(text):
         line, at = found.group(), found.start()
-        tokens = line.casefold().split()
-        if len(tokens) < MIN_LINE_WORDS:
+        normal, words = _normal(line, spaced)
+        if not normal:
             continue
-        yield xxh3_128_digest(" ".join(tokens).encode("utf-8", "surrogatepass")), at, found.end()
-        if len(tokens) < 2 * MIN_LINE_WORDS:
+        if words >= MIN_LINE_WORDS:
+            yield _digest(normal), at, found.end()
+        if words < MIN_SENTENCE_WORDS:
+            if words < MIN_LINE_WORDS:
+                short.append(len(pieces))
+            pieces.append((normal, words, at, found.end()))
             continue
         for part in SENTENCE.finditer(line):
-            tokens = part.group().casefold().split()
-            if len(tokens) >= MIN_SENTENCE_WORDS and part.end() - part.start() < len(line):
-                yield (xxh3_128_digest(" ".join(tokens).encode("utf-8", "surrogatepass")),
-                       at + part.start(), at + part.end())
+            normal, words = _normal(part.group(), spaced)
+            if words < MIN_SENTENCE_WORDS:
+                short.append(len(pieces))
+            elif part.end() - part.start() < len(line):
+                yield _digest(normal), at + part.start(), at + part.end()
+            pieces.append((normal, words, at + part.start(), at + part.end()))
+    yield from _runs(pieces, short)
 
 
 def _unit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,15 +118,16 @@ def repeated_units(documents: DataFrame, doc_id: str = "doc_id", text: str = "te
 
     The first place of each digest comes from an aggregation that combines
     before its shuffle, so a line found in every document costs one row per
-    task there.  A text null, empty or without long enough units has no ranges.
+    task there.  A unit that overlaps the first place of its digest stays.  A
+    text null, empty or without long enough units has no ranges.
     """
     found = (documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
              .mapInArrow(_unit_batches, UNIT_SCHEMA))
     first = (found.groupBy("digest")
-             .agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count(F.lit(1)).alias("places"))
+             .agg(F.min(F.struct("doc_id", "start", "stop")).alias("first"), F.count(F.lit(1)).alias("places"))
              .where(F.col("places") > 1).select("digest", "first"))
     return (found.join(first, "digest")
-            .where(F.struct("doc_id", "start") != F.col("first"))
+            .where((F.col("doc_id") != F.col("first.doc_id")) | (F.col("start") >= F.col("first.stop")))
             .select("doc_id", "start", "stop"))
 
 

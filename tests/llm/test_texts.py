@@ -103,6 +103,19 @@ def test_repeats_go_from_all_but_the_earliest(spark):
     assert not found[1].removed and found[1].key == "row"
 
 
+def test_repeats_of_short_pieces_go_whatever_surrounds_them(spark):
+    """Made-up passages of short lines, of short sentences inside a line, and in a script without spaces."""
+    menu = "\n".join(f"Dish {k}\n\n{k} euros" for k in range(20))
+    talk = " ".join(f"He saw {k} birds. She left." for k in range(12))
+    script = "今天天气很好我们一起去公园散步然后回家吃饭。"
+    rows = [(1, f"Lunch\n{menu}\nBye"), (2, f"Our own long list of dishes follows here\nToday\n{menu}\nSee you"),
+            (3, f"One morning. {talk} The end."), (4, f"Then it was told anew. {talk} Nobody knew why."),
+            (5, script), (6, "你好。" + script + "再见。"), (7, "yes\n" * 40), (8, "Dish 1\n\n1 euros")]
+    found = {r.doc_id: r.text for r in repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {**dict(rows), 2: "Our own long list of dishes follows here\nToday\nSee you",
+                     4: "Then it was told anew.  Nobody knew why.", 6: "你好。再见。", 7: "yes\n" * 16}
+
+
 def test_empty_tables_give_no_rows(documents):
     none = documents.limit(0)
     assert quality.judge(none).count() == simhash.near_duplicates(none, 3, 3).count() == repeats.remove_repeats(none).count() == 0
