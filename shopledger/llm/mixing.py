@@ -3,9 +3,10 @@
 Each source's documents are laid end to end and cut into blocks.  The mix is a
 row of slots, dealt out in output shards:
 
-1. Every shard draws how many of its slots each source fills, from a
-   multinomial around the target shares.
-2. The slots a source has won over all shards are numbered, and a pseudorandom
+1. Every source gets as many slots as its target asks for.  How many of them
+   each shard holds is a multinomial draw around the target shares, given those
+   totals: the shards' counts of a source always add up to its slots.
+2. The slots of a source are numbered over all shards, and a pseudorandom
    permutation of the source's block indexes says which block each slot takes.
    A second round over the blocks uses another permutation.
 3. Slots and documents meet in a join by source and block index.
@@ -28,7 +29,10 @@ from pyspark.sql.types import LongType, StringType
 from shopledger.llm.words import WORD, word_count
 
 BLOCK_WORDS = 64
+# Slots of a shard on average.
 SHARD_SLOTS = 4096
+# Shards whose slots one task lists.
+TASK_SHARDS = 64
 SEED = 20240501
 # A block is used at most this many times.
 MAX_PASSES = 2
@@ -76,7 +80,8 @@ def source_targets(sizes: DataFrame, weights: Iterable[float], volume: float, mo
 
     Sources in order of their code points, null last, take the given weights
     in turn, over and over.  ``volume`` is the size of the mix as a multiple of
-    all words, ``most`` the cap on a source's target as a multiple of its own.
+    all words, ``most`` the cap on a source's target as a multiple of its own,
+    which is never above ``MAX_PASSES``.
     """
     rows = sizes.groupBy("source_key").agg(F.sum("size").alias("size")).limit(MAX_SOURCES + 1).collect()
     if len(rows) > MAX_SOURCES:
@@ -84,7 +89,8 @@ def source_targets(sizes: DataFrame, weights: Iterable[float], volume: float, mo
     rows.sort(key=lambda r: (r["source_key"] == "", r["source_key"]))
     pattern = list(weights)
     totals = [r["size"] for r in rows]
-    targets = target_sizes(totals, [pattern[k % len(pattern)] for k in range(len(rows))], volume * sum(totals), most)
+    targets = target_sizes(totals, [pattern[k % len(pattern)] for k in range(len(rows))], volume * sum(totals),
+                           min(most, MAX_PASSES))
     return pd.DataFrame({"source_key": pd.Series([r["source_key"] for r in rows], dtype=object),
                          "source_size": pd.Series(totals, dtype="int64"), "target": pd.Series(targets, dtype="float64")})
 
@@ -105,18 +111,25 @@ def _positions(sizes: DataFrame) -> DataFrame:
             .select("doc_id", "source_key", "size", (F.col("run_begin") + F.col("inner_begin")).alias("begin")))
 
 
-def _draw(batches: Iterator[pd.DataFrame], shares: np.ndarray, slots: int, seed: int) -> Iterator[pd.DataFrame]:
-    """Slots per source for every shard: the whole part of its expectation, and a multinomial draw of the rest."""
+def source_slots(targets: pd.DataFrame) -> pd.DataFrame:
+    """``blocks`` and ``slots`` per source of :func:`source_targets`.
+
+    Slots are counted in blocks of the source's mean size, as its last block may
+    be short.  A source with a target gets at least one.
+    """
+    blocks = -(-targets["source_size"] // BLOCK_WORDS)
+    wanted = (targets["target"] * blocks / targets["source_size"].clip(lower=1)).round().astype("int64")
+    return pd.DataFrame({"blocks": blocks.astype("int64"), "slots": wanted.where(targets["target"] <= 0, wanted.clip(lower=1))})
+
+
+def _draw(batches: Iterator[pd.DataFrame], shards: int, seed: int) -> Iterator[pd.DataFrame]:
+    """For every source and shard the first of its slots there and their number."""
     for frame in batches:
-        for shard in frame["id"]:
-            size = min(SHARD_SLOTS, slots - shard * SHARD_SLOTS)
-            expected = shares * size
-            counts = np.floor(expected + 1e-9).astype(np.int64)
-            rest = np.clip(expected - counts, 0, None)
-            if size > counts.sum() and rest.sum() > 0:
-                counts += np.random.default_rng([seed, shard]).multinomial(size - counts.sum(), rest / rest.sum())
+        for row in frame.itertuples():
+            counts = np.random.default_rng([seed, row.source_no]).multinomial(row.slots, np.full(shards, 1 / shards))
             won = np.flatnonzero(counts)
-            yield pd.DataFrame({"shard": shard, "source_no": won, "slots": counts[won]})
+            yield pd.DataFrame({"source_key": row.source_key, "source_no": row.source_no, "blocks": row.blocks,
+                                "shard": won, "first": (np.cumsum(counts) - counts)[won], "slots": counts[won]})
 
 
 def _permuted(index: np.ndarray, count: np.ndarray, key: np.ndarray) -> np.ndarray:
@@ -147,23 +160,16 @@ def _block_of(index: pd.Series, count: pd.Series, key: pd.Series) -> pd.Series:
 
 def _slots(sizes: DataFrame, targets: pd.DataFrame, seed: int) -> DataFrame:
     """``(source_key, block, times)``: the blocks the mix takes, and how often."""
-    spark = sizes.sparkSession
-    slots = round(targets["target"].sum() / BLOCK_WORDS)
-    shares = targets["target"].to_numpy() / max(targets["target"].sum(), 1)
-    blocks = -(-targets["source_size"] // BLOCK_WORDS)
-    known = spark.createDataFrame(pd.DataFrame({"source_no": np.arange(len(targets)), "source_key": targets["source_key"],
-                                                "blocks": blocks.astype("int64")}),
-                                  "source_no long, source_key string, blocks long")
-    drawn = (spark.range(-(-slots // SHARD_SLOTS))
-             .mapInPandas(partial(_draw, shares=shares, slots=slots, seed=seed), "shard long, source_no long, slots long"))
-    upto = Window.partitionBy("source_no").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    first = F.coalesce(F.sum("slots").over(upto), F.lit(0))
+    known = source_slots(targets).assign(source_no=np.arange(len(targets)), source_key=targets["source_key"])
+    shards = max(1, -(-int(known["slots"].sum()) // SHARD_SLOTS))
+    drawn = (sizes.sparkSession.createDataFrame(known[["source_key", "source_no", "blocks", "slots"]],
+                                                "source_key string, source_no long, blocks long, slots long")
+             .mapInPandas(partial(_draw, shards=shards, seed=seed),
+                          "source_key string, source_no long, blocks long, shard long, first long, slots long")
+             .repartition(-(-shards // TASK_SHARDS), "shard"))
     turn = F.floor(F.col("slot") / F.col("blocks"))
-    return (drawn.withColumn("first", first)
-            .join(F.broadcast(known), "source_no")
-            .select("source_key", "source_no", "blocks",
-                    F.explode(F.sequence("first", F.col("first") + F.col("slots") - 1)).alias("slot"))
-            .where(F.col("slot") < MAX_PASSES * F.col("blocks"))
+    return (drawn.select("source_key", "source_no", "blocks",
+                         F.explode(F.sequence("first", F.col("first") + F.col("slots") - 1)).alias("slot"))
             .select("source_key", _block_of(F.col("slot") % F.col("blocks"), F.col("blocks"),
                                             F.abs(F.hash("source_no", turn, F.lit(seed))).cast("long")).alias("block"))
             .groupBy("source_key", "block").agg(F.count(F.lit(1)).alias("times")))
@@ -190,8 +196,8 @@ def mix(documents: DataFrame, weights: Iterable[float] = (5, 2, 1), volume: floa
     """``(doc_id, size, source_size, target, taken)`` per document, in words.
 
     ``taken`` counts the words the mix takes of the document, repeats
-    included; it is at most twice its size, and a source's total comes near
-    its ``target``.  Null and empty texts have size 0 and are not taken.  An
+    included; it is at most twice its size, and a source's total is within
+    two blocks of its ``target``.  Null and empty texts have size 0 and are not taken.  An
     empty table gives no rows.  Other input columns are ignored.  Document ids
     must be distinct.
     """

@@ -46,6 +46,15 @@ def test_mix_meets_targets_and_repeats_itself(documents):
         assert sum(taken) == pytest.approx(target, rel=0.05)
 
 
+def test_small_sources_meet_their_targets_beside_a_large_one(spark):
+    words = {f"s{k:03}": 20 + 7 * k for k in range(60)} | {"t": 600_000}
+    docs = spark.createDataFrame([(k, "w " * n, s) for k, (s, n) in enumerate(words.items())], "doc_id long, text string, source string")
+    found = mixing.mix(docs).collect()
+    assert len(found) == len(words)
+    for r in found:
+        assert abs(r.taken - r.target) <= (0 if r.target == 2 * r.size else 2 * mixing.BLOCK_WORDS)
+
+
 def test_mixed_texts_hold_the_words_taken(documents):
     taken = {r.doc_id: r.taken for r in mixing.mix(documents).collect() if r.taken}
     mixed = mixing.mix_texts(documents)
