@@ -1,17 +1,17 @@
 """Removal of lines and sentences that repeat across documents.
 
 A document is cut into units: its lines, the sentences of lines that hold
-several, and runs of neighbours around every line or sentence too short to
-stand alone.  A unit is normalised (case folded, white space collapsed) and
+several, the clauses of long sentences, and runs of neighbours around every
+piece too short to stand alone.  A unit is normalised (case folded, white space collapsed) and
 hashed to 128 bits.  Of all units with the same digest the earliest one, by
 document id and then position, stays; the others are cut out of their texts.
 Every cut is reported as a character range of the original text.
 
-Lines under ``MIN_LINE_WORDS`` words and sentences under ``MIN_SENTENCE_WORDS``
-recur in unrelated texts.  They go only as part of a run of at least
+Lines under ``MIN_LINE_WORDS`` words, and sentences and clauses under
+``MIN_SENTENCE_WORDS``, recur in unrelated texts.  They go only as part of a run of at least
 ``MIN_RUN_WORDS`` words that repeats.  One such run starts and one ends at every
-short piece, so a repeated passage of whole sentences goes entirely from twice
-that length on, whatever surrounds it.  A line that stays may lose a sentence,
+short piece, so a repeated passage of whole sentences goes entirely from 40
+words on, whatever surrounds it.  A line that stays may lose a sentence,
 but only one that an earlier document keeps.
 """
 
@@ -30,9 +30,12 @@ from xxhash import xxh3_128_digest
 MIN_LINE_WORDS = 5
 MIN_SENTENCE_WORDS = 8
 MIN_RUN_WORDS = 16
+# The clauses of longer sentences are pieces of their own.
+MAX_SENTENCE_WORDS = 25
 LINE = re.compile(r"[^\n]+")
 # A sentence ends at closing punctuation before white space, at a full-width mark, or at the end of its line.
 SENTENCE = re.compile(r"[^\s][^\n]*?(?:[.!?…](?=\s)|[。！？｡]|$)")
+CLAUSE = re.compile(r"[^\s].*?(?:[,;:](?=\s)|[，、；：]|$)")
 # Letters of scripts without spaces between words: Thai to Tibetan, Burmese, Khmer, kana and Han.
 UNSPACED = re.compile("[\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 UNSPACED_LETTERS_PER_WORD = 2
@@ -51,18 +54,28 @@ def _normal(part: str, spaced: bool) -> tuple[str, int]:
     return " ".join(tokens), len(tokens) + (0 if spaced else len(UNSPACED.findall(part)) // UNSPACED_LETTERS_PER_WORD)
 
 
+def _parts(kind: re.Pattern, text: str, at: int, spaced: bool) -> list[tuple[int, int, str, int]]:
+    """``(start, stop, normal, words)`` of the parts of a text that begins at ``at``."""
+    return [(at + m.start(), at + m.end(), *_normal(m.group(), spaced)) for m in kind.finditer(text)]
+
+
+def _reach(pieces: list[tuple[str, int, int, int]], k: int, step: int) -> int | None:
+    """The last piece of the shortest long enough run from piece ``k`` on, if there is one."""
+    words = 0
+    while 0 <= k < len(pieces):
+        words += pieces[k][1]
+        if words >= MIN_RUN_WORDS:
+            return k
+        k += step
+    return None
+
+
 def _runs(pieces: list[tuple[str, int, int, int]], short: list[int]) -> Iterator[tuple[bytes, int, int]]:
-    """The shortest long enough runs of pieces that start or end at a short one."""
-    found = set()
-    for k in short:
-        for step in (1, -1):
-            end, words = k, pieces[k][1]
-            while words < MIN_RUN_WORDS and 0 <= end + step < len(pieces):
-                end += step
-                words += pieces[end][1]
-            if words >= MIN_RUN_WORDS:
-                found.add((min(k, end), max(k, end)))
-    for first, last in sorted(found):
+    """Runs that start at each short piece, and one that ends there unless one of those does."""
+    found = [(k, end) for k in short if (end := _reach(pieces, k, 1)) is not None]
+    ended = {end for _, end in found}
+    found += [(start, k) for k in short if k not in ended and (start := _reach(pieces, k, -1)) is not None]
+    for first, last in found:
         yield _digest(" ".join(p[0] for p in pieces[first:last + 1])), pieces[first][2], pieces[last][3]
 
 
@@ -83,13 +96,18 @@ def units(text: str) -> Iterator[tuple[bytes, int, int]]:
                 short.append(len(pieces))
             pieces.append((normal, words, at, found.end()))
             continue
-        for part in SENTENCE.finditer(line):
-            normal, words = _normal(part.group(), spaced)
-            if words < MIN_SENTENCE_WORDS:
-                short.append(len(pieces))
-            elif part.end() - part.start() < len(line):
-                yield _digest(normal), at + part.start(), at + part.end()
-            pieces.append((normal, words, at + part.start(), at + part.end()))
+        for start, stop, normal, words in _parts(SENTENCE, line, at, spaced):
+            if words >= MIN_SENTENCE_WORDS and stop - start < len(line):
+                yield _digest(normal), start, stop
+            clauses = [(start, stop, normal, words)]
+            if words > MAX_SENTENCE_WORDS:
+                clauses = _parts(CLAUSE, line[start - at:stop - at], start, spaced)
+            for start, stop, normal, words in clauses:
+                if words < MIN_SENTENCE_WORDS:
+                    short.append(len(pieces))
+                elif len(clauses) > 1:
+                    yield _digest(normal), start, stop
+                pieces.append((normal, words, start, stop))
     yield from _runs(pieces, short)
 
 
@@ -116,17 +134,18 @@ def _unit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def repeated_units(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``(doc_id, start, stop)``: character ranges whose unit occurs earlier.
 
-    The first place of each digest comes from an aggregation that combines
-    before its shuffle, so a line found in every document costs one row per
-    task there.  A unit that overlaps the first place of its digest stays.  A
+    Units are dealt out by digest once.  Both the search for the first place of
+    each digest and the join with it read that one shuffle, for which the first
+    place takes the digest along under another name and null ids, which no join
+    finds again, are left out beforehand.  A unit that overlaps the first place of its digest stays.  A
     text null, empty or without long enough units has no ranges.
     """
     found = (documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-             .mapInArrow(_unit_batches, UNIT_SCHEMA))
+             .mapInArrow(_unit_batches, UNIT_SCHEMA).where(F.col("doc_id").isNotNull()).repartition("digest"))
     first = (found.groupBy("digest")
              .agg(F.min(F.struct("doc_id", "start", "stop")).alias("first"), F.count(F.lit(1)).alias("places"))
-             .where(F.col("places") > 1).select("digest", "first"))
-    return (found.join(first, "digest")
+             .where(F.col("places") > 1).select(F.col("digest").alias("repeated"), "first"))
+    return (found.join(first, F.col("digest") == F.col("repeated"))
             .where((F.col("doc_id") != F.col("first.doc_id")) | (F.col("start") >= F.col("first.stop")))
             .select("doc_id", "start", "stop"))
 

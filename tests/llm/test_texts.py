@@ -116,6 +116,14 @@ def test_repeats_of_short_pieces_go_whatever_surrounds_them(spark):
                      4: "Then it was told anew.  Nobody knew why.", 6: "你好。再见。", 7: "yes\n" * 16}
 
 
+def test_a_changed_word_keeps_only_its_clause(spark):
+    clauses = [f"clause {k} tells of the {k} ships that left this harbour" for k in range(5)]
+    changed = [*clauses[:2], clauses[2].replace("harbour", "town"), *clauses[3:]]
+    docs = spark.createDataFrame([(1, ", ".join(clauses) + "."), (2, ", ".join(changed) + ".")], "doc_id long, text string")
+    found = {r.doc_id: r.text.strip() for r in repeats.remove_repeats(docs).collect()}
+    assert found == {1: ", ".join(clauses) + ".", 2: changed[2] + ","}
+
+
 def test_empty_tables_give_no_rows(documents):
     none = documents.limit(0)
     assert quality.judge(none).count() == simhash.near_duplicates(none, 3, 3).count() == repeats.remove_repeats(none).count() == 0
