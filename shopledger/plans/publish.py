@@ -8,15 +8,16 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopledger.plans import customers, model, products, refresh, sales, tables
+from shopledger.plans import customers, forecasts, model, pricing, products, refresh, sales, tables
 from shopledger.session import scratch_path
 
 CALENDAR_START, CALENDAR_DAYS, RFM_AS_OF = "2020-01-01", 1461, "2023-12-31"
 MART_COMMIT = "unit string, source string"
 
 
-def mart_builders(f: DataFrame, c: DataFrame, p: DataFrame) -> dict[str, Callable[[], DataFrame]]:
-    """Every mart as a function of the fact and the two dimensions."""
+def mart_builders(f: DataFrame, c: DataFrame, p: DataFrame, raw_products: DataFrame,
+                  raw_orders: DataFrame) -> dict[str, Callable[[], DataFrame]]:
+    """Every mart as a function of the fact, the two dimensions and the raw rows."""
     def growth() -> DataFrame:
         return products.product_revenue_growth(f, p, 30)
 
@@ -27,6 +28,7 @@ def mart_builders(f: DataFrame, c: DataFrame, p: DataFrame) -> dict[str, Callabl
         "sales_monthly_summary": lambda: sales.sales_monthly_summary(f),
         "sales_monthly_seasonality": lambda: sales.sales_monthly_seasonality(f),
         "payment_method_performance": lambda: sales.payment_method_performance(f),
+        "store_channel_performance": lambda: sales.store_channel_performance(f),
         "country_sales_performance": lambda: sales.country_sales_performance(f, c),
         "customer_product_affinity": lambda: customers.customer_product_affinity(f, p, c),
         "customer_segment_performance": lambda: customers.customer_segment_performance(f, c),
@@ -47,15 +49,21 @@ def mart_builders(f: DataFrame, c: DataFrame, p: DataFrame) -> dict[str, Callabl
         "product_revenue_growth": growth,
         "top_growing_products": lambda: products.top_growing_products(growth()),
         "top_declining_products": lambda: products.top_declining_products(growth()),
+        "product_price_history": lambda: pricing.product_price_history(raw_products),
+        "price_realization": lambda: pricing.price_realization(f, raw_products),
+        "refund_rate_by_product": lambda: pricing.refund_rate_by_product(raw_orders),
+        "customer_lifetime_value": lambda: forecasts.customer_lifetime_value(f, c),
+        "demand_forecast": lambda: forecasts.demand_forecast(f, p),
     }
 
 
-MARTS = tuple(mart_builders(None, None, None))
+MARTS = tuple(mart_builders(None, None, None, None, None))
 
 
 def _star_version(spark: SparkSession, warehouse: str) -> str:
-    """The latest merges into the current tables, which say what the marts are built from."""
-    return " ".join(str(tables.latest_unit(spark, f"{warehouse}/current/{entity}")) for entity in refresh.ENTITIES)
+    """The latest loads and merges, which say what the marts are built from."""
+    return " ".join(str(tables.latest_unit(spark, f"{warehouse}/{kind}/{entity}"))
+                    for kind in ("raw", "current") for entity in refresh.ENTITIES)
 
 
 def _built_from(spark: SparkSession, table: str, version: str) -> str | None:
@@ -68,12 +76,13 @@ def publish(spark: SparkSession, warehouse: str, names: Iterable[str] = MARTS) -
     """Publish ``marts/<name>`` for the named marts from the star schema and
     expose them as views; returns one row per mart with its row count.
 
-    A mart is written anew only if a merge has changed the current tables since
+    A mart is written anew only if a load or merge has changed the tables since
     its last version; otherwise that version stays."""
     f = refresh.star_table(spark, warehouse, "fact_orders")
     c = refresh.star_table(spark, warehouse, "dim_customer")
     p = refresh.star_table(spark, warehouse, "dim_product")
-    builders, version, report = mart_builders(f, c, p), _star_version(spark, warehouse), None
+    raw_products, raw_orders = (tables.read_committed(spark, f"{warehouse}/raw/{e}", "rows") for e in ("product", "order"))
+    builders, version, report = mart_builders(f, c, p, raw_products, raw_orders), _star_version(spark, warehouse), None
     for name in names:
         table = f"{warehouse}/marts/{name}"
         unit = _built_from(spark, table, version)

@@ -40,6 +40,17 @@ def test_marts_are_written_again_only_after_a_merge(spark, workdir):
     assert rows(spark.sql("select * from country_sales_performance"), "country", "total_revenue") == [("DE", 50.0), ("FR", 30.0)]
 
 
+def test_channel_price_refund_and_forecast_marts_are_published(spark, workdir):
+    names = ["store_channel_performance", "product_price_history", "price_realization", "refund_rate_by_product",
+             "customer_lifetime_value", "demand_forecast"]
+    assert set(names) <= set(publish.MARTS)
+    land(spark, workdir + "/landing", [("T1", 1, 10.0), ("T2", 2, 30.0)])
+    refresh.refresh(spark, workdir + "/landing", workdir + "/warehouse")
+    found = {r["mart"]: r["rows"] for r in publish.publish(spark, workdir + "/warehouse", names).collect()}
+    assert found == {name: 2 if name == "customer_lifetime_value" else 1 for name in names}
+    assert rows(spark.table("product_price_history"), "product_id", "price") == [(1, 5.0)]
+
+
 def test_headline_answers_keep_ties(spark, workdir):
     land(spark, workdir + "/landing", [("T1", 1, 30.0), ("T2", 2, 30.0)])
     assert rows(publish.business_answers(spark, workdir + "/landing"), "topic", "answer", "value") == [
