@@ -12,11 +12,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopledger.llm import language, mixing, neighbours, packing, quality, repeats, resampling, simhash, warc
+from shopledger.llm import (alignment, language, mixing, neighbours, packing, pieces, quality, repeats, resampling, simhash,
+                            warc, whitening)
 from shopledger.session import scratch_path
 
-# Tokenizer file of the packing job, in the folder that TOKENIZER_DIR names.
+# Tokenizer files, in the folder that TOKENIZER_DIR names.
 TOKENIZER_FILE = "word_bpe_49k.json"
+BYTE_TOKENIZER_FILE = "byte_bpe_50k.json"
+PIECE_MODEL_FILE = "piece_bpe_32k.model"
 FINGERPRINT_SHINGLE_WORDS = 3
 FINGERPRINT_MAX_BITS = 3
 # Pages have no capture time of their own.
@@ -27,8 +30,8 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def tokenizer_path() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+def tokenizer_path(name: str = TOKENIZER_FILE) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,3 +92,25 @@ def page_archive(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest neighbours of every fiftieth vector among all vectors."""
     return neighbours.nearest(table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, count=5)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """All embeddings along their eight strongest components, in standard deviations."""
+    return (whitening.whitened_vectors(table(spark, folder, "embeddings"), components=8)
+            .select("vec_id", "component", "n", "deviation", "whitened", "explained", "identity_error"))
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece tokenizer line up in every document."""
+    aligned = alignment.aligned_with_counts(table(spark, folder, "documents"), tokenizer_path(BYTE_TOKENIZER_FILE),
+                                            tokenizer_path(PIECE_MODEL_FILE), digest=True)
+    return aligned.withColumnRenamed("groups", "groups_sha256")
+
+
+def piece_round_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's SentencePiece ids and of the text they decode to."""
+    model = tokenizer_path(PIECE_MODEL_FILE)
+    coded = pieces.encode(table(spark, folder, "documents"), model)
+    return (pieces.decode(coded, model)
+            .select("doc_id", F.expr("octet_length(ids) div 4").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+                    F.sha2("text", 256).alias("decoded_sha256")))
