@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shopledger import schemas
 from shopledger.sources.landing import LANDING_KEY, select_files
-from shopledger.sources.products import json_elements
+from shopledger.sources.products import json_objects
 
 
 def _names(fields) -> Column:
@@ -34,9 +34,9 @@ def check_customer_headers(lines: DataFrame) -> DataFrame:
 def check_product_keys(files: DataFrame) -> DataFrame:
     """A product file conforms if every element has exactly the expected keys, in any order."""
     elements = select_files(files, "product").dropDuplicates(LANDING_KEY).select(
-        *LANDING_KEY, json_elements(F.col("content")).alias("_elements"))
+        *LANDING_KEY, json_objects(F.col("content")).alias("_elements"))
     keys = elements.select(*LANDING_KEY, F.transform(
-        "_elements", lambda e: F.coalesce(F.json_object_keys(e), F.array().cast("array<string>"))).alias("_keys"))
+        "_elements", lambda e: F.coalesce(F.map_keys(e), F.array().cast("array<string>"))).alias("_keys"))
     expected = _names(schemas.PRODUCT_FIELDS)
     lacking = F.filter(expected, lambda name: F.exists("_keys", lambda k: ~F.array_contains(k, name)))
     listed = keys.select(*LANDING_KEY, F.when(F.col("_keys").isNotNull(), _listed(lacking)).alias("missing_fields"),

@@ -7,6 +7,8 @@ one JSON value applies to a whole file.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,28 +30,29 @@ _CONVERTERS = {
 
 # Spark's JSON functions take some spellings that JSON does not have.
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# An object read after a file's own content, to see that the content ended where the file does.
+_END = "end of content"
 
 
-def _is_one_value(content: Column) -> Column:
-    """Whether the text is exactly one JSON value.
-
-    Spark stops reading after the first value.  Inside a longer array, text after
-    the value is an error, or closes the array early, which then has the same
-    length whatever follows."""
-    def length(more: str) -> Column:
-        return F.json_array_length(F.concat(F.lit("["), content, F.lit(more + "]")))
-
-    return F.coalesce((length(",0") == 2) & (length(",0,0") == 3), F.lit(False))
+def json_objects(content: Column) -> Column:
+    """The objects of a JSON array, or the one value that is not an array, each as
+    a map from key to variant; null if the content is not one valid JSON value.
 
+    An element that is not an object is null.  An array of objects is read in one
+    pass; only a file with other elements is read once more, value by value."""
+    is_array = content.rlike(r"^[ \t\r\n]*\[")
+    array = F.when(is_array, content).otherwise(F.concat(F.lit("["), content, F.lit("]")))
+    # Spark stops reading after the first value: what follows it would go unnoticed, or close an outer array early.
+    closed = F.concat(F.lit("["), array, F.lit(f',[{{"end":"{_END}"}}]]'))
 
-def json_elements(content: Column) -> Column:
-    """The texts of a JSON array's elements, or of the one value that is not an
-    array; null if the content is not one valid JSON value.
+    def elements(kind: str, as_map: Callable[[Column], Column]) -> Column:
+        parsed = F.from_json(closed, f"array<array<{kind}>>", _STRICT)
+        last = as_map(F.get(F.get(parsed, 1), 0))["end"]
+        complete = (F.size(parsed) == 2) & (last.try_cast("string") == _END) & (is_array | (F.size(F.get(parsed, 0)) == 1))
+        return F.when(complete, F.transform(F.get(parsed, 0), as_map))
 
-    A string element comes without its quotes, so one that spells out an object
-    is taken for that object."""
-    array = F.when(content.rlike(r"^[ \t\r\n]*\["), content).otherwise(F.concat(F.lit("["), content, F.lit("]")))
-    return F.when(_is_one_value(content), F.from_json(array, "array<string>", _STRICT))
+    return F.coalesce(elements("map<string,variant>", lambda e: e),
+                      elements("variant", lambda e: F.when(json_type(e).startswith("OBJECT"), e.cast("map<string,variant>"))))
 
 
 def _selected(files: DataFrame, dedupe: bool) -> DataFrame:
@@ -57,7 +60,7 @@ def _selected(files: DataFrame, dedupe: bool) -> DataFrame:
     df = select_files(files, "product")
     if dedupe:
         df = df.dropDuplicates(["file_name", "landed_at"])
-    return df.select("file_name", "landed_at", json_elements(F.col("content")).alias("_elements"))
+    return df.select("file_name", "landed_at", json_objects(F.col("content")).alias("_elements"))
 
 
 def product_outcomes(files: DataFrame, dedupe: bool = True) -> DataFrame:
@@ -69,14 +72,15 @@ def product_outcomes(files: DataFrame, dedupe: bool = True) -> DataFrame:
     does not convert)."""
     exploded = _selected(files, dedupe).select(
         "file_name", "landed_at", F.col("_elements").isNull().alias("bad_json"),
-        F.posexplode_outer("_elements").alias("_pos", "_text")).select(
-        "file_name", "landed_at", "bad_json", "_pos", F.try_parse_json("_text").alias("_e"))
-    is_object = F.coalesce(json_type(F.col("_e")).startswith("OBJECT"), F.lit(False))
-    typed, ok = [], is_object
+        F.posexplode_outer("_elements").alias("_pos", "_object"))
+    # An object that has a key twice has no definite value.
+    keys = F.map_keys("_object")
+    exploded = exploded.withColumn("_e", F.when(F.size(F.array_distinct(keys)) == F.size(keys), F.col("_object")))
+    typed, ok = [], F.col("_e").isNotNull()
     for field in schemas.PRODUCT_FIELDS:
-        v = F.variant_get(F.col("_e"), f"$.{field.name}", "variant")
+        v = F.col("_e")[field.name]
         value = _CONVERTERS[field.name](v)
-        typed.append(F.when(is_object, value).cast(field.dataType).alias(field.name))
+        typed.append(value.cast(field.dataType).alias(field.name))
         ok = ok & json_converted(v, value)
     return exploded.select(
         "file_name", "landed_at", "bad_json", (F.col("_pos") + 1).cast("bigint").alias("record_no"),

@@ -1,184 +1,41 @@
-"""Order landings as streams.
-
-Three Structured Streaming jobs, each with its own checkpoint, chained
-through Parquet tables:
-
-* :func:`start_order_ingest` reads landed order-row files as they appear
-  and appends each new landing to the raw order table.
-* :func:`start_order_merge` consumes the raw order table as a change stream
-  and upserts every micro-batch into the current order table.
-* The merge can also republish the daily sales overview after each batch,
-  re-aggregating only the sales months the batch touched.
-
-Micro-batches write to folders named after the batch id and commit after
-the write, so a batch replayed after a restart rewrites the same folder
-instead of adding rows.  There is no watermark: late sales dates always
-apply.
-"""
+"""Order landings as streams, with the daily sales overview kept current."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql import DataFrame, SparkSession
 
 from shopledger import schemas
-from shopledger.operators.placement import order_part
 from shopledger.plans import tables
-from shopledger.plans.refresh import RAW_COMMIT, current_table, merge_changes
-from shopledger.plans.sales import sales_overview_by_day
-from shopledger.plans.warehouse import clean_orders
+from shopledger.plans.refresh import current_table
+from shopledger.plans.upkeep import published_overview, update_overview
 from shopledger.session import scratch_path
-from shopledger.sources.landing import LANDING_KEY, select_files
-from shopledger.sources.orders import order_rows
-
-RAW_WITH_LANDING = schemas.RAW_ORDER + ["landed_at"]
-# Columns of the raw order table as stored, with the load unit it was written by.
-RAW_ORDER_TABLE = StructType(
-    list(schemas.ORDER_FIELDS.fields)
-    + [StructField("source_file_name", StringType()), StructField("source_file_row_number", LongType()),
-       StructField("ingestion_timestamp", TimestampNTZType()), StructField("landed_at", TimestampNTZType()),
-       StructField("unit", StringType())])
-CURRENT_WITH_ORDER = schemas.CURRENT_ORDER + schemas.LANDING_ORDER
-
-
-def _unit(batch_id: int) -> str:
-    return f"b{batch_id:012d}"
-
-
-def _attempt(batch_id: int) -> str:
-    """A folder name for one attempt at a batch; attempts sort after the
-    batch id and before the next batch."""
-    return f"{_unit(batch_id)}-{tables.new_unit_id()}"
-
-
-def order_landing_stream(spark: SparkSession, source: str, pattern: str = "*.parquet",
-                         files_per_batch: int | None = None) -> DataFrame:
-    """Landed order rows (``order_rows`` layout) from Parquet files appearing in ``source``."""
-    reader = spark.readStream.schema(schemas.ORDER_ROWS).option("pathGlobFilter", pattern)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(source)
-
-
-def ingest_order_batch(batch: DataFrame, batch_id: int, warehouse: str) -> None:
-    """Append the rows of one micro-batch that no other batch loaded."""
-    spark = batch.sparkSession
-    table, unit = f"{warehouse}/raw/order", _attempt(batch_id)
-    rows = select_files(batch, "order")
-    loaded = tables.read_committed(spark, table, "rows", but_for=_unit(batch_id))
-    if loaded is None:
-        new = rows
-    else:
-        # A landing may span batches, so single rows are compared, but only of landings in this batch.
-        seen = (loaded.select(F.col("source_file_name").alias("file_name"), "landed_at",
-                              F.col("source_file_row_number").alias("file_row"))
-                .join(rows.select(*LANDING_KEY).distinct(), LANDING_KEY, "left_semi"))
-        new = rows.join(seen, [*LANDING_KEY, "file_row"], "left_anti")
-    tables.write_unit(new.select(*LANDING_KEY).distinct(), table, "landings", unit)
-    obs = Observation(f"ingest_{unit}")
-    tables.write_unit(order_rows(new).select(*RAW_WITH_LANDING).observe(obs, F.count(F.lit(1)).alias("n")),
-                      table, "rows", unit)
-    tables.commit(spark, table, {"unit": unit, "loaded_at": None, "rows": obs.get["n"], "rejects": 0},
-                  RAW_COMMIT)
-
-
-def start_order_ingest(spark: SparkSession, source: str, warehouse: str, pattern: str = "*.parquet",
-                       files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
-    stream = order_landing_stream(spark, source, pattern, files_per_batch)
-    writer = (stream.writeStream
-              .foreachBatch(lambda df, bid: ingest_order_batch(df, bid, warehouse))
-              .option("checkpointLocation", f"{warehouse}/raw/order/_ingest"))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+from shopledger.streaming.feeds import finish, start_ingest, start_merge
 
 
-def raw_order_stream(spark: SparkSession, warehouse: str, files_per_batch: int | None = None) -> DataFrame:
-    """The raw order table as an append-only change stream."""
-    reader = spark.readStream.option("ignoreMissingFiles", "true").schema(RAW_ORDER_TABLE)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(f"{warehouse}/raw/order/rows")
-
-
-def merge_order_batch(batch: DataFrame, batch_id: int, warehouse: str, publish_overview: bool) -> None:
-    """Upsert one micro-batch of raw order rows into the current order table,
-    starting from the table as committed before this batch, and optionally
-    republish the daily overview."""
-    spark = batch.sparkSession
-    table, unit = f"{warehouse}/current/order", _attempt(batch_id)
-    _, _, touched = merge_changes(spark, table, "order", clean_orders(batch.drop("unit")), unit, [],
-                                  before_unit=_unit(batch_id))
-    if publish_overview and touched:
-        refresh_overview(spark, warehouse, unit, touched, before_unit=_unit(batch_id))
-
-
-def refresh_overview(spark: SparkSession, warehouse: str, unit: str, touched: list[str],
-                     before_unit: str | None = None) -> None:
-    """Publish a new daily overview: days of the sales months a merge
-    rewrote are re-aggregated from those partitions of the current table;
-    every other day is carried over from the previous overview."""
-    table = f"{warehouse}/current/order"
-    months = set(touched)
-    parts = [(p, u) for p, u in tables.latest_parts(spark, table) if p in months]
-    fresh = sales_overview_by_day(tables.read_parts(spark, table, parts).drop("part"))
-    previous = published_overview(spark, warehouse, before_unit)
-    if previous is not None:
-        fresh = previous.where(~order_part().isin(sorted(months))).unionByName(fresh)
-    tables.write_unit(fresh, f"{warehouse}/overview", "rows", unit)
-    tables.commit(spark, f"{warehouse}/overview",
-                  {"unit": unit, "loaded_at": None, "rows": None, "rejects": None}, RAW_COMMIT)
-
-
-def start_order_merge(spark: SparkSession, warehouse: str, publish_overview: bool = False,
-                      files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
-    """Consume the raw order table; the checkpoint beside the current table is
-    its one consumer position."""
-    stream = raw_order_stream(spark, warehouse, files_per_batch)
-    writer = (stream.writeStream
-              .foreachBatch(lambda df, bid: merge_order_batch(df, bid, warehouse, publish_overview))
-              .option("checkpointLocation", f"{warehouse}/current/order/_consumer"))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
-
-
-def published_overview(spark: SparkSession, warehouse: str, before_unit: str | None = None) -> DataFrame | None:
-    """The latest published overview (committed before ``before_unit``, if given)."""
-    table = f"{warehouse}/overview"
-    latest = tables.latest_unit(spark, table, before_unit)
-    return None if latest is None else spark.read.parquet(f"{table}/rows/unit={latest}")
-
-
-def _run(query: StreamingQuery) -> None:
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+def _ingested(spark: SparkSession, folder: str) -> str:
+    warehouse = scratch_path(spark, "stream")
+    finish(start_ingest(spark, f"{folder.rstrip('/')}/order_rows*.parquet", warehouse, "order"))
+    return warehouse
 
 
-# Jobs over a landing folder ----------------------------------------------------------
 def stream_order_files(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the order landings in ``folder`` into a new raw order table until
     caught up; returns the raw table."""
-    warehouse = scratch_path(spark, "stream")
-    _run(start_order_ingest(spark, f"{folder.rstrip('/')}/order_rows*.parquet", warehouse))
-    table = f"{warehouse}/raw/order"
+    table = f"{_ingested(spark, folder)}/raw/order"
     return tables.read_committed(spark, table, "rows").select(*schemas.RAW_ORDER)
 
 
 def stream_merge_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest and merge order landings as two chained streams; returns the
     current order table."""
-    warehouse = scratch_path(spark, "stream")
-    _run(start_order_ingest(spark, f"{folder.rstrip('/')}/order_rows*.parquet", warehouse))
-    _run(start_order_merge(spark, warehouse))
+    warehouse = _ingested(spark, folder)
+    finish(start_merge(spark, warehouse, "order"))
     return current_table(spark, warehouse, "order").select(*schemas.CURRENT_ORDER)
 
 
 def streaming_sales_overview(spark: SparkSession, folder: str) -> DataFrame:
-    """Ingest and merge order landings as streams, republishing the daily
-    overview after every merged batch; returns the published overview."""
-    warehouse = scratch_path(spark, "stream")
-    _run(start_order_ingest(spark, f"{folder.rstrip('/')}/order_rows*.parquet", warehouse))
-    _run(start_order_merge(spark, warehouse, publish_overview=True))
+    """Ingest and merge order landings as streams, bringing the daily overview
+    up to date after every merged batch; returns the overview."""
+    warehouse = _ingested(spark, folder)
+    finish(start_merge(spark, warehouse, "order", then=lambda: update_overview(spark, warehouse)))
     return published_overview(spark, warehouse)

@@ -7,6 +7,8 @@ from shopledger import run, schemas
 from shopledger.operators.latest import merge_counts, upsert
 from shopledger.plans import audit, publish, refresh, sales, tables
 from shopledger.plans.warehouse import Warehouse, current_orders, current_products
+from shopledger.plans.upkeep import published_overview, update_overview
+from shopledger.streaming import feeds
 from shopledger.streaming import orders as streams
 
 from conftest import rows, sf
@@ -101,19 +103,19 @@ def test_stream_in_several_batches_equals_batch(spark, workdir):
         part = orders.where(F.date_format("landed_at", "yyyyMM").isin(chunk))
         part.coalesce(1).write.parquet(os.path.join(source, f"drop{i}"))
     wh = os.path.join(workdir, "wh")
-    streams._run(streams.start_order_ingest(spark, source + "/*", wh, files_per_batch=1))
-    streams._run(streams.start_order_merge(spark, wh, publish_overview=True, files_per_batch=2))
+    feeds.finish(feeds.start_ingest(spark, source + "/*", wh, "order", files_per_batch=1))
+    feeds.finish(feeds.start_merge(spark, wh, "order", units_per_batch=2, then=lambda: update_overview(spark, wh)))
     batch = Warehouse(spark, sf("sf0.001"))
     got = refresh.current_table(spark, wh, "order").select(*schemas.CURRENT_ORDER).drop("last_updated_timestamp")
     want = batch.orders().drop("last_updated_timestamp")
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     raw = spark.read.parquet(os.path.join(wh, "raw/order/rows")).select(*schemas.RAW_ORDER).drop("ingestion_timestamp")
     assert raw.count() == batch.raw_orders().count()
-    overview = streams.published_overview(spark, wh)
+    overview = published_overview(spark, wh)
     expected = sales.sales_overview_by_day(batch.orders())
     assert overview.exceptAll(expected).count() == 0 and expected.exceptAll(overview).count() == 0
     # A restart with nothing new adds nothing.
-    streams._run(streams.start_order_ingest(spark, source + "/*", wh, files_per_batch=1))
+    feeds.finish(feeds.start_ingest(spark, source + "/*", wh, "order", files_per_batch=1))
     assert spark.read.parquet(os.path.join(wh, "raw/order/rows")).count() == raw.count()
 
 
@@ -142,7 +144,7 @@ def test_stream_keeps_landings_that_span_batches(spark, workdir):
     """One landing's rows lie in several files, and each file is a batch of its own."""
     source = spark.read.parquet(f"{sf('sf0.001')}/order_rows.parquet")
     source.repartition(4).write.parquet(f"{workdir}/order_rows.parquet")
-    streams.start_order_ingest(spark, f"{workdir}/order_rows.parquet", f"{workdir}/out", files_per_batch=1).awaitTermination()
+    feeds.finish(feeds.start_ingest(spark, f"{workdir}/order_rows.parquet", f"{workdir}/out", "order", files_per_batch=1))
     table = f"{workdir}/out/raw/order"
     loaded = tables.read_committed(spark, table, "rows")
     key = ["source_file_name", "landed_at", "source_file_row_number"]
