@@ -26,9 +26,11 @@ from tokenizers import Tokenizer
 
 from shopledger.llm import pieces
 from shopledger.llm.grams import slices
-from shopledger.llm.tokens import SLICE_BYTES, ChunkTokenizer, cuts_after_words, text_buffer
+from shopledger.llm.tokens import ChunkTokenizer, cuts_after_words, text_buffer
 from shopledger.session import scratch_path
 
+# Text aligned at a time.
+SLICE_BYTES = 2 << 20
 # Text whose documents share one table of pair counts.
 BLOCK_BYTES = 32 << 20
 ALIGNED = ("doc_id long, n_a long, n_b long, n_groups long, n_links long, groups string, "

@@ -17,24 +17,21 @@ from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shopledger.llm.grams import slices
+from shopledger.llm.tokens import SLICE_BYTES, ChunkTokenizer, cuts_after_words, text_buffer
 
 CAPACITY = 2048
 END_ID = 1
 # Sequences packed together, and the longest piece they are made of.
 GROUP_SEQUENCES = 128
 PIECE_TOKENS = 512
-# Words whose ids a task remembers, and text it tokenises at a time.
-CACHED_WORDS = 500_000
-SLICE_BYTES = 8 << 20
-# A character that is always one token of its own, set between words that are tokenised together.
-DIVIDER = "\x01"
+# Bytes in lower case, with a space for all white space.
+FOLDED = np.frombuffer(bytes(range(256)).lower().translate(bytes.maketrans(b"\t\n\v\f\r", b"     ")), np.uint8)
 SCHEMA = ("doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary")
 
 
@@ -71,62 +68,27 @@ def windows_within(sizes: list[int], capacity: int) -> list[list[int]]:
 
 
 class WordTokenizer:
-    """Token ids of whole texts, from remembered ids of their words.
-
-    For tokenizers that drop white space and never join tokens across it, the
-    ids of a text are those of its words in a row.
-    """
+    """Token ids of whole texts for tokenizers that fold case and white space."""
 
     def __init__(self, path: str) -> None:
         # Spark already runs a task on every core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_file(path)
-        self.divider = self._encode(DIVIDER)[0]
-        self._forget()
-
-    def _forget(self) -> None:
-        self.known: dict[str, int] = {}
-        self.ids, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
-
-    def _encode(self, text: str) -> list[int]:
-        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
-
-    def _learn(self, fresh: list[str]) -> None:
-        plain = [w for w in fresh if DIVIDER not in w]
-        odd = [w for w in fresh if DIVIDER in w]
-        parts = [np.zeros(0, np.uint32)]
-        sizes = [0]
-        for at in range(0, len(plain), 1000):
-            ids = np.array(self._encode(f" {DIVIDER} ".join([*plain[at:at + 1000], ""])), np.uint32)
-            cuts = np.flatnonzero(ids == self.divider)
-            sizes += np.diff(cuts, prepend=-1).__sub__(1).tolist()
-            parts.append(ids[ids != self.divider])
-        for word in odd:
-            parts.append(np.array(self._encode(word), np.uint32))
-            sizes.append(len(parts[-1]))
-        for word in plain + odd:
-            self.known[word] = len(self.known)
-        self.ids = np.concatenate([self.ids, *parts])
-        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes[1:], dtype=np.int64)])
+        tokenizer = Tokenizer.from_file(path)
+
+        def encode_chunks(chunks: list[str]) -> list[list[int]]:
+            return [e.ids for e in tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
+
+        self.special = [str(t).lower().encode() for t in tokenizer.get_added_tokens_decoder().values()]
+        self.folded = ChunkTokenizer(encode_chunks, cuts_after_words())
+        self.exact = ChunkTokenizer(encode_chunks, cuts_after_words(before_signs=False))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """``(ids, bounds)``: the ids of all texts in a row, and where each text begins and ends."""
-        split = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
-        coded = split.flatten().dictionary_encode()
-        words = coded.dictionary.to_pylist()
-        fresh = [w for w in words if w not in self.known]
-        if len(self.known) + len(fresh) > CACHED_WORDS:
-            self._forget()
-            fresh = words
-        if fresh:
-            self._learn(fresh)
-        place = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
-        place = place[coded.indices.to_numpy()]
-        sizes = self.ends[place + 1] - self.ends[place]
-        stops = np.concatenate([[0], np.cumsum(sizes)])
-        ids = self.ids[np.arange(stops[-1]) + np.repeat(self.ends[place] - stops[:-1], sizes)]
-        bounds = split.offsets.to_numpy().astype(np.int64)
-        return ids, stops[bounds - bounds[0]]
+        data, bounds = text_buffer(texts, " ")
+        folded = FOLDED[data]
+        # The strings of special tokens are matched as they are written, signs included.
+        whole = folded.tobytes()
+        return self.exact.encode(data, bounds) if any(s in whole for s in self.special) else self.folded.encode(folded, bounds)
 
 
 @cache
@@ -189,6 +151,8 @@ def _pack_partition(batches: Iterator[pa.RecordBatch], tokenizer_path: str, capa
             yield packer.batch()
     packer.flush()
     yield packer.batch()
+    # The worker lives on and shares its machine with the stages that follow.
+    pa.default_memory_pool().release_unused()
 
 
 def pack(documents: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, end_id: int = END_ID,

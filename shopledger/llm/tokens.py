@@ -14,9 +14,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Chunks whose ids are remembered; beyond that the less used half is forgotten.
-REMEMBERED = 250_000
+REMEMBERED = 500_000
 # Text encoded at a time.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 4 << 20
 _SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 # Last bytes of white space outside ASCII, and of the block that stands for a space in vocabularies.
 _WIDE_END = np.isin(np.arange(256), [*range(0x80, 0x8B), 0x9F, 0xA0, 0xA8, 0xA9, 0xAF])
@@ -45,14 +45,15 @@ def cuts_between(pieces: Iterable[str]) -> np.ndarray:
     return cuts
 
 
-def cuts_after_words() -> np.ndarray:
+def cuts_after_words(before_signs: bool = True) -> np.ndarray:
     """Cuts for tokenizers that split texts by a pattern of letters, digits, white space and other characters.
 
-    Always possible are places after a letter or digit where neither follows, and
-    before a space or line break after anything but white space.
+    Always possible are places before a space or line break after anything but
+    white space and, with ``before_signs``, after a letter or digit where neither
+    follows.
     """
     kinds = np.array([chr(b).isalnum() and b < 128 for b in range(256)])
-    cuts = np.outer(kinds, ~kinds & (np.arange(256) < 128))
+    cuts = np.outer(kinds, ~kinds & (np.arange(256) < 128)) & before_signs
     cuts[:, [0x20, 0x0A]] = ~_SPACE[:, None]
     return cuts
 
