@@ -1,23 +1,24 @@
 """Removal of lines and sentences that repeat across documents.
 
 A document is cut into units: its lines, the sentences of lines that hold
-several, the clauses of long sentences, and runs of neighbours around every
-piece too short to stand alone.  A unit is normalised (case folded, white space collapsed) and
+several, and runs of neighbours around every piece that cannot stand alone, as
+short lines and sentences and the clauses of long sentences.  A unit is normalised (case folded, white space collapsed) and
 hashed to 128 bits.  Of all units with the same digest the earliest one, by
 document id and then position, stays; the others are cut out of their texts.
 Every cut is reported as a character range of the original text.
 
-Lines under ``MIN_LINE_WORDS`` words, and sentences and clauses under
-``MIN_SENTENCE_WORDS``, recur in unrelated texts.  They go only as part of a run of at least
-``MIN_RUN_WORDS`` words that repeats.  One such run starts and one ends at every
-short piece, so a repeated passage of whole sentences goes entirely from 40
-words on, whatever surrounds it.  A line that stays may lose a sentence,
+Lines under ``MIN_LINE_WORDS`` words and sentences under ``MIN_SENTENCE_WORDS``
+recur in unrelated texts, and a clause taken out of its sentence leaves a broken
+one.  They go only as part of a run of at least ``MIN_RUN_WORDS`` words that
+repeats.  One such run starts and one ends at every such piece, so a repeated
+passage of whole sentences goes entirely from 40 words on, whatever surrounds it.  A line that stays may lose a sentence,
 but only one that an earlier document keeps.
 """
 
 from __future__ import annotations
 
 import re
+import struct
 from collections.abc import Iterator
 
 import pandas as pd
@@ -39,9 +40,13 @@ CLAUSE = re.compile(r"[^\s].*?(?:[,;:](?=\s)|[，、；：]|$)")
 # Letters of scripts without spaces between words: Thai to Tibetan, Burmese, Khmer, kana and Han.
 UNSPACED = re.compile("[\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 UNSPACED_LETTERS_PER_WORD = 2
-UNIT_SCHEMA = "doc_id long, digest binary, start int, stop int"
-# Units handed back to Spark at a time.
-BATCH_UNITS = 20_000
+UNIT_SCHEMA = "doc_id long, digest binary, start int, stop int, again boolean"
+# Units compared with one another before they are handed back to Spark.
+BATCH_UNITS = 50_000
+
+
+# A document id and a position as 16 bytes, like a digest.
+_PLACE = struct.Struct("<qq")
 
 
 def _digest(normal: str) -> bytes:
@@ -103,32 +108,44 @@ def units(text: str) -> Iterator[tuple[bytes, int, int]]:
             if words > MAX_SENTENCE_WORDS:
                 clauses = _parts(CLAUSE, line[start - at:stop - at], start, spaced)
             for start, stop, normal, words in clauses:
-                if words < MIN_SENTENCE_WORDS:
+                if words < MIN_SENTENCE_WORDS or len(clauses) > 1:
                     short.append(len(pieces))
-                elif len(clauses) > 1:
-                    yield _digest(normal), start, stop
                 pieces.append((normal, words, start, stop))
     yield from _runs(pieces, short)
 
 
-def _unit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = ["doc_id", "digest", "start", "stop"]
-    types = [pa.int64(), pa.binary(), pa.int32(), pa.int32()]
+def _settled(rows: list[tuple[int, bytes, int, int]]) -> pa.RecordBatch:
+    """The units of some documents, with ``again`` for those that one of these documents has earlier.
 
-    def pack(rows: list[tuple]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
+    Such a unit goes whatever other documents hold.  It is dealt out by its place
+    instead of its digest, so that a text found everywhere sends few units to
+    where its digest is compared."""
+    first: dict[bytes, tuple[int, int, int]] = {}
+    for doc_id, digest, start, stop in rows:
+        known = first.get(digest)
+        if known is None or (doc_id, start) < known[:2]:
+            first[digest] = doc_id, start, stop
+    again = [doc_id != first[digest][0] or start >= first[digest][2] for doc_id, digest, start, _ in rows]
+    dealt = [_PLACE.pack(doc_id, start) if later else digest for (doc_id, digest, start, _), later in zip(rows, again)]
+    doc_ids, _, starts, stops = zip(*rows)
+    return pa.RecordBatch.from_arrays([pa.array(doc_ids, pa.int64()), pa.array(dealt, pa.binary()), pa.array(starts, pa.int32()),
+                                       pa.array(stops, pa.int32()), pa.array(again, pa.bool_())],
+                                      ["doc_id", "digest", "start", "stop", "again"])
 
+
+def _unit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows: list[tuple] = []
     for batch in batches:
         for key, text in zip(batch.column(0), batch.column(1)):
             doc_id = key.as_py()
-            for unit in units(text.as_py() or ""):
-                rows.append((doc_id, *unit))
-                if len(rows) >= BATCH_UNITS:
-                    yield pack(rows)
-                    rows = []
+            if doc_id is None:
+                continue
+            rows.extend((doc_id, *unit) for unit in units(text.as_py() or ""))
+            if len(rows) >= BATCH_UNITS:
+                yield _settled(rows)
+                rows = []
     if rows:
-        yield pack(rows)
+        yield _settled(rows)
 
 
 def repeated_units(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -136,17 +153,18 @@ def repeated_units(documents: DataFrame, doc_id: str = "doc_id", text: str = "te
 
     Units are dealt out by digest once.  Both the search for the first place of
     each digest and the join with it read that one shuffle, for which the first
-    place takes the digest along under another name and null ids, which no join
-    finds again, are left out beforehand.  A unit that overlaps the first place of its digest stays.  A
-    text null, empty or without long enough units has no ranges.
+    place takes the digest along under another name.  A unit that overlaps the
+    first place of its digest stays.  A text null, empty or without long enough
+    units has no ranges, and neither has a document without an id.
     """
     found = (documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-             .mapInArrow(_unit_batches, UNIT_SCHEMA).where(F.col("doc_id").isNotNull()).repartition("digest"))
+             .mapInArrow(_unit_batches, UNIT_SCHEMA).repartition("digest"))
     first = (found.groupBy("digest")
              .agg(F.min(F.struct("doc_id", "start", "stop")).alias("first"), F.count(F.lit(1)).alias("places"))
              .where(F.col("places") > 1).select(F.col("digest").alias("repeated"), "first"))
-    return (found.join(first, F.col("digest") == F.col("repeated"))
-            .where((F.col("doc_id") != F.col("first.doc_id")) | (F.col("start") >= F.col("first.stop")))
+    elsewhere = (F.col("doc_id") != F.col("first.doc_id")) | (F.col("start") >= F.col("first.stop"))
+    return (found.join(first, F.col("digest") == F.col("repeated"), "left")
+            .where(F.col("again") | F.coalesce(elsewhere, F.lit(False)))
             .select("doc_id", "start", "stop"))
 
 
