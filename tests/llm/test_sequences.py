@@ -21,10 +21,65 @@ def documents(spark):
     return spark.createDataFrame(rows, "doc_id long, text string, source string, taken int, ids string").repartition(3)
 
 
-def test_targets_are_shared_again_above_the_cap():
-    assert mixing.target_sizes([100, 100, 100], [5, 2, 1], 450, 2) == pytest.approx([200, 500 / 3, 250 / 3])
-    assert mixing.target_sizes([], [], 0, 2) == []
-    assert sum(mixing.target_sizes([1, 10, 0, 500], [5, 2, 1, 5], 1.5 * 511, 2)) == pytest.approx(1.5 * 511)
+def _targets(spark, sizes, weights, volume=1.5):
+    rows = spark.createDataFrame([(k, f"={k:03}", n) for k, n in enumerate(sizes)], "doc_id long, source_key string, size long")
+    return [r.target for r in mixing.source_targets(rows, weights, volume, 2).orderBy("source_no").collect()]
+
+
+def test_targets_are_shared_again_above_the_cap(spark):
+    assert _targets(spark, [100, 100, 100], [5, 2, 1]) == pytest.approx([200, 500 / 3, 250 / 3])
+    assert _targets(spark, [], [5, 2, 1]) == []
+    assert sum(_targets(spark, [1, 10, 0, 500], [5, 2, 1, 5])) == pytest.approx(1.5 * 511)
+    assert _targets(spark, [10, 20], [1, 1], volume=2) == [20, 40]
+    # Sources that reach their caps one after the other.
+    assert _targets(spark, [2 ** k for k in range(12)], [1]) == pytest.approx(_plain_targets([2 ** k for k in range(12)], 1.5))
+
+
+def _plain_targets(sizes, volume):
+    """Equal weights: the level at which capped sources and equal shares add up to the whole, by halving."""
+    low, high = 0.0, 2.0 * sum(sizes)
+    for _ in range(200):
+        level = (low + high) / 2
+        low, high = (level, high) if sum(min(level, 2 * s) for s in sizes) < volume * sum(sizes) else (low, level)
+    return [min(low, 2 * s) for s in sizes]
+
+
+def test_shards_are_samples_of_the_mix(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "DRAW_SHARDS", 4)
+    rows = spark.createDataFrame([(0, "=a", 64 * 4096 * 40), (1, "=b", 64 * 4096 * 20), (2, "=c", 700)],
+                                 "doc_id long, source_key string, size long")
+    targets = mixing.source_targets(rows, (5, 2, 1), 1.5, 2)
+    slots = {r.source_key: r.slots for r in mixing.source_slots(targets).collect()}
+    drawn = [mixing.shard_counts(targets, seed).collect() for seed in (1, 1, 2)]
+    assert sorted(drawn[0]) == sorted(drawn[1]) != sorted(drawn[2])
+    shards = {r.shard for r in drawn[0]}
+    assert shards == set(range(-(-sum(slots.values()) // mixing.SHARD_SLOTS)))
+    for key, total in slots.items():
+        mine = sorted((r.first, r.slots, r.shard) for r in drawn[0] if r.source_key == key)
+        assert sum(n for _, n, _ in mine) == total
+        assert [f for f, _, _ in mine] == [sum(n for _, n, _ in mine[:k]) for k in range(len(mine))]
+        expected = total / len(shards)
+        if expected > 100:
+            # Six standard deviations of a binomial draw.
+            assert all(abs(n - expected) < 6 * expected ** 0.5 for _, n, _ in mine) and len(mine) == len(shards)
+
+
+def test_mix_takes_as_many_sources_as_there_are(spark):
+    docs = spark.range(200_000).selectExpr("id as doc_id", "repeat('w ', 3 + id % 5) as text", "concat('site', id) as source")
+    row = mixing.mix(docs).selectExpr("count(*) as n", "sum(taken) as taken", "sum(target) as target", "max(taken - 2 * size) as over").first()
+    assert row.n == 200_000 and row.over <= 0 and row.taken > 0
+
+
+def test_shards_hold_the_words_taken(documents):
+    pieces = mixing.mix_shards(documents).collect()
+    taken = {r.doc_id: r.taken for r in mixing.mix(documents).collect() if r.taken}
+    found = {}
+    for p in pieces:
+        assert len(p.text.encode().split()) == p.n_words
+        found[p.doc_id] = found.get(p.doc_id, 0) + p.n_words
+    assert found == taken
+    # A slot of a source is filled once.
+    assert len({(p.source, p.slot, p.doc_id, p.first_word) for p in pieces}) == len(pieces)
 
 
 def test_permutation_reaches_every_index():
