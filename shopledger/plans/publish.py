@@ -1,4 +1,9 @@
-"""Materialise every mart as a replaceable table over a refreshed warehouse."""
+"""Materialise every mart as a replaceable table over a refreshed warehouse.
+
+Marts that add up are built from totals per month of sale, of which only months
+that a merge has changed are computed anew (:mod:`shopledger.plans.upkeep`); the
+others read the facts.  A mart that is made from another reads it as published.
+"""
 
 from __future__ import annotations
 
@@ -8,31 +13,30 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopledger.plans import customers, forecasts, model, pricing, products, refresh, sales, tables
+from shopledger.plans import churn, customers, forecasts, model, pricing, products, recommend, refresh, sales, tables, upkeep
 from shopledger.session import scratch_path
 
 CALENDAR_START, CALENDAR_DAYS, RFM_AS_OF = "2020-01-01", 1461, "2023-12-31"
 MART_COMMIT = "unit string, source string"
 
 
-def mart_builders(f: DataFrame, c: DataFrame, p: DataFrame, raw_products: DataFrame,
-                  raw_orders: DataFrame) -> dict[str, Callable[[], DataFrame]]:
-    """Every mart as a function of the fact, the two dimensions and the raw rows."""
-    def growth() -> DataFrame:
-        return products.product_revenue_growth(f, p, 30)
-
+def mart_builders(f: DataFrame, c: DataFrame, p: DataFrame, raw_products: DataFrame, raw_orders: DataFrame,
+                  totals: Callable[[str], DataFrame], published: Callable[[str], DataFrame]) -> dict[str, Callable[[], DataFrame]]:
+    """Every mart as a function of the fact, the two dimensions, the raw rows, the
+    monthly totals by name, and marts published before it by name."""
     return {
         "daily_sales_analysis": lambda: sales.daily_sales_analysis(f, p, c),
-        "sales_overview": lambda: sales.sales_overview_in_calendar(f, CALENDAR_START, CALENDAR_DAYS),
-        "sales_yearly_summary": lambda: sales.sales_yearly_summary(f),
-        "sales_monthly_summary": lambda: sales.sales_monthly_summary(f),
-        "sales_monthly_seasonality": lambda: sales.sales_monthly_seasonality(f),
-        "payment_method_performance": lambda: sales.payment_method_performance(f),
+        "sales_overview": lambda: totals("overview").where(F.col("transaction_date").between(
+            F.lit(CALENDAR_START).cast("date"), F.date_add(F.lit(CALENDAR_START).cast("date"), CALENDAR_DAYS - 1))),
+        "sales_yearly_summary": lambda: sales.sales_yearly_summary(totals("month_totals")),
+        "sales_monthly_summary": lambda: sales.sales_monthly_summary(totals("month_totals")),
+        "sales_monthly_seasonality": lambda: sales.sales_monthly_seasonality(totals("month_totals")),
+        "payment_method_performance": lambda: sales.payment_method_performance(totals("method_totals")),
         "store_channel_performance": lambda: sales.store_channel_performance(f),
-        "country_sales_performance": lambda: sales.country_sales_performance(f, c),
+        "country_sales_performance": lambda: sales.country_sales_performance(totals("customer_totals"), c),
         "customer_product_affinity": lambda: customers.customer_product_affinity(f, p, c),
-        "customer_segment_performance": lambda: customers.customer_segment_performance(f, c),
-        "age_group_spending": lambda: customers.age_group_spending(f, c),
+        "customer_segment_performance": lambda: customers.customer_segment_performance(totals("customer_totals"), c),
+        "age_group_spending": lambda: customers.age_group_spending(totals("customer_totals"), c),
         "demographic_sales_drivers": lambda: customers.demographic_sales_drivers(c),
         "rfm_segmentation": lambda: customers.rfm_segmentation(f, RFM_AS_OF),
         "rfm_revenue_concentration": lambda: customers.rfm_revenue_concentration(customers.rfm_scored(f, RFM_AS_OF)),
@@ -40,15 +44,17 @@ def mart_builders(f: DataFrame, c: DataFrame, p: DataFrame, raw_products: DataFr
         "customer_retention_cohort": lambda: customers.customer_retention_cohort(f),
         "customer_activity_trend": lambda: customers.customer_activity_trend(f, 30),
         "customer_lifecycle_snapshot": lambda: customers.customer_lifecycle_snapshot(f, 60),
+        "churn_propensity": lambda: churn.churn_scores(f, c),
+        "product_recommendations": lambda: recommend.product_recommendations(f, c, p),
         "product_value_performance": lambda: products.product_value_performance(f, p, 60),
         "monthly_top_revenue_category": lambda: products.monthly_top_revenue_category(f, p),
-        "top_products_by_category": lambda: products.top_products_by_category(f, p, 3),
-        "category_revenue_share": lambda: products.category_revenue_share(f, p),
-        "product_revenue_contribution": lambda: products.product_revenue_contribution(f, p),
-        "category_pareto_analysis": lambda: products.category_pareto_analysis(f, p, 80),
-        "product_revenue_growth": growth,
-        "top_growing_products": lambda: products.top_growing_products(growth()),
-        "top_declining_products": lambda: products.top_declining_products(growth()),
+        "top_products_by_category": lambda: products.top_products_by_category(totals("product_totals"), p, 3),
+        "category_revenue_share": lambda: products.category_revenue_share(totals("product_totals"), p),
+        "product_revenue_contribution": lambda: products.product_revenue_contribution(totals("product_totals"), p),
+        "category_pareto_analysis": lambda: products.category_pareto_analysis(totals("product_totals"), p, 80),
+        "product_revenue_growth": lambda: products.product_revenue_growth(f, p, 30),
+        "top_growing_products": lambda: products.top_growing_products(published("product_revenue_growth")),
+        "top_declining_products": lambda: products.top_declining_products(published("product_revenue_growth")),
         "product_price_history": lambda: pricing.product_price_history(raw_products),
         "price_realization": lambda: pricing.price_realization(f, raw_products),
         "refund_rate_by_product": lambda: pricing.refund_rate_by_product(raw_orders),
@@ -57,7 +63,9 @@ def mart_builders(f: DataFrame, c: DataFrame, p: DataFrame, raw_products: DataFr
     }
 
 
-MARTS = tuple(mart_builders(None, None, None, None, None))
+MARTS = tuple(mart_builders(*[None] * 7))
+# Marts that others are made from.
+SOURCES = {"top_growing_products": "product_revenue_growth", "top_declining_products": "product_revenue_growth"}
 
 
 def _star_version(spark: SparkSession, warehouse: str) -> str:
@@ -82,20 +90,31 @@ def publish(spark: SparkSession, warehouse: str, names: Iterable[str] = MARTS) -
     c = refresh.star_table(spark, warehouse, "dim_customer")
     p = refresh.star_table(spark, warehouse, "dim_product")
     raw_products, raw_orders = (tables.read_committed(spark, f"{warehouse}/raw/{e}", "rows") for e in ("product", "order"))
-    builders, version, report = mart_builders(f, c, p, raw_products, raw_orders), _star_version(spark, warehouse), None
-    for name in names:
+    version, brought = _star_version(spark, warehouse), set()
+
+    def totals(name: str) -> DataFrame:
+        if name not in brought:
+            upkeep.update_follower(spark, warehouse, name)
+            brought.add(name)
+        return upkeep.follower(spark, warehouse, name)
+
+    builders = mart_builders(f, c, p, raw_products, raw_orders, totals, lambda name: mart(spark, warehouse, name))
+
+    def publish_one(name: str) -> str:
         table = f"{warehouse}/marts/{name}"
         unit = _built_from(spark, table, version)
         if unit is None:
+            if name in SOURCES:
+                publish_one(SOURCES[name])
             unit = tables.new_unit_id()
             tables.write_unit(builders[name](), table, "rows", unit)
             tables.commit(spark, table, {"unit": unit, "source": version}, MART_COMMIT)
-        path = f"{table}/rows/unit={unit}"
-        counted = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(name).alias("mart"), F.lit(path).alias("path"), "rows")
-        report = counted if report is None else report.unionByName(counted)
+        return f"{table}/rows/unit={unit}"
+
+    counts = [spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
+        F.lit(name).alias("mart"), F.lit(path).alias("path"), "rows") for name, path in ((n, publish_one(n)) for n in names)]
     register_mart_views(spark, warehouse)
-    return report
+    return reduce(DataFrame.unionByName, counts)
 
 
 def mart(spark: SparkSession, warehouse: str, name: str) -> DataFrame | None:
@@ -152,8 +171,8 @@ def headline_answers(spark: SparkSession) -> DataFrame:
 
 
 def business_answers(spark: SparkSession, folder: str) -> DataFrame:
-    """Refresh a new warehouse from ``folder``, publish the marts the headline questions need, and answer them."""
+    """Refresh a new warehouse from ``folder``, publish every mart, and answer the headline questions from them."""
     warehouse = scratch_path(spark, "warehouse")
     refresh.refresh(spark, folder, warehouse)
-    publish(spark, warehouse, [name for _, name, _, _ in LEADERS] + ["product_value_performance", "customer_lifecycle_snapshot"])
+    publish(spark, warehouse)
     return headline_answers(spark)

@@ -4,17 +4,34 @@
 count of rows is a count of distinct transactions.  Facts are aggregated to
 the grain of a dimension key before they meet the dimension: the join then
 sees one row per key, however skewed the facts are.
+
+Where a docstring says *facts or totals*, the function also takes the totals of
+parts of the facts, such as months, from the function that it aggregates with.
+They add up to the same result, so a mart need not read facts that have not changed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopledger.functions.money import as_double, money_sum, r2, r2_div, r2_pct, ratio
 from shopledger.plans.model import dim_date
 
 
+def add_up(totals: DataFrame, *keys: str) -> DataFrame | None:
+    """Totals of parts of the facts summed by key; null for facts, which have no ``_transactions``."""
+    if "_transactions" not in totals.columns:
+        return None
+    measures = [c for c in totals.columns if c.startswith("_")]
+    return totals.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in measures])
+
+
+def _measures() -> list[Column]:
+    return [F.count(F.lit(1)).alias("_transactions"), money_sum("total_amount").alias("_revenue"),
+            F.count("total_amount").alias("_amounts")]
+
+
 def daily_sales_analysis(facts: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """Per day, product and customer: units, value, transactions and averages."""
     per_key = facts.groupBy("transaction_date", "product_id", "customer_id").agg(
@@ -71,60 +88,66 @@ def sales_overview_joined_calendar(spark: SparkSession, facts: DataFrame, start:
     return _overview(facts.join(cal, "transaction_date", "left_semi"))
 
 
+def per_month(facts: DataFrame, *part: str) -> DataFrame:
+    """Facts or totals to one row per year and month of sale; undated facts are dropped."""
+    keys = ["year", "month_number", *part]
+    return add_up(facts, *keys) or facts.where(F.col("transaction_date").isNotNull()).groupBy(
+        F.year("transaction_date").alias("year"), F.month("transaction_date").alias("month_number"), *part).agg(
+        *_measures(), F.sum("quantity").alias("_units"))
+
+
+def _month_name(month: str) -> Column:
+    return F.date_format(F.make_date(F.lit(2000), F.col(month), F.lit(1)), "MMM").alias("month_name")
+
+
 def sales_yearly_summary(facts: DataFrame) -> DataFrame:
-    dated = facts.where(F.col("transaction_date").isNotNull())
-    return dated.groupBy(F.year("transaction_date").alias("year")).agg(
-        F.count(F.lit(1)).alias("total_transactions"),
-        F.sum("quantity").alias("total_units_sold"),
-        as_double(money_sum("total_amount")).alias("total_revenue"))
+    """Per year, from facts or totals of :func:`per_month`: transactions, units and revenue."""
+    return per_month(facts).groupBy("year").agg(
+        F.sum("_transactions").alias("total_transactions"), F.sum("_units").alias("total_units_sold"),
+        as_double(F.sum("_revenue")).alias("total_revenue"))
 
 
 def sales_monthly_summary(facts: DataFrame) -> DataFrame:
-    dated = facts.where(F.col("transaction_date").isNotNull())
-    return dated.groupBy(F.year("transaction_date").alias("year"),
-                         F.month("transaction_date").alias("month_number")).agg(
-        F.date_format(F.min("transaction_date"), "MMM").alias("month_name"),
-        as_double(money_sum("total_amount")).alias("total_revenue"),
-        F.sum("quantity").alias("total_units_sold"),
-        F.count(F.lit(1)).alias("total_transactions"))
+    """Per year and month, from facts or totals of :func:`per_month`: revenue, units and transactions."""
+    return per_month(facts).select(
+        "year", "month_number", _month_name("month_number"), as_double(F.col("_revenue")).alias("total_revenue"),
+        F.col("_units").alias("total_units_sold"), F.col("_transactions").alias("total_transactions"))
 
 
 def sales_monthly_seasonality(facts: DataFrame) -> DataFrame:
     """Mean revenue of each calendar month over the years it sold in, its
-    share of the sum of those means, and the rank of the rounded share."""
-    dated = facts.where(F.col("transaction_date").isNotNull())
-    monthly = dated.groupBy(F.year("transaction_date").alias("year"),
-                            F.month("transaction_date").alias("month")).agg(
-        money_sum("total_amount").alias("_revenue"))
-    per_month = monthly.groupBy("month").agg(
+    share of the sum of those means, and the rank of the rounded share.
+    Takes facts or totals of :func:`per_month`."""
+    per_calendar_month = per_month(facts).groupBy(F.col("month_number").alias("month")).agg(
         (as_double(F.sum("_revenue")) / F.count(F.lit(1))).alias("average_monthly_revenue"))
     # At most twelve rows: a window over all of them is cheap.
     everything = Window.partitionBy()
-    shares = per_month.withColumn(
+    shares = per_calendar_month.withColumn(
         "percentage_revenue",
         F.round(F.col("average_monthly_revenue") * 100
                 / F.sum("average_monthly_revenue").over(everything), 2))
     return shares.select(
-        F.date_format(F.make_date(F.lit(2000), F.col("month"), F.lit(1)), "MMM").alias("month_name"),
-        "average_monthly_revenue", "percentage_revenue",
+        _month_name("month"), "average_monthly_revenue", "percentage_revenue",
         F.rank().over(Window.orderBy(F.col("percentage_revenue").desc()))
         .cast("bigint").alias("monthly_revenue_rank"))
 
 
+def per_method(facts: DataFrame, *part: str) -> DataFrame:
+    """Facts or totals to one row per payment method."""
+    return add_up(facts, "payment_method", *part) or facts.groupBy("payment_method", *part).agg(*_measures())
+
+
 def payment_method_performance(facts: DataFrame) -> DataFrame:
     """Per payment method as stored: transactions, mean order, revenue and
-    share of all transactions.  Methods are few, so the share's grand total
-    is a window over the aggregated rows."""
-    per_method = facts.groupBy("payment_method").agg(
-        F.count(F.lit(1)).alias("total_transactions"),
-        money_sum("total_amount").alias("_revenue"),
-        F.count("total_amount").alias("_n"))
+    share of all transactions, from facts or totals of :func:`per_method`.
+    Methods are few, so the share's grand total is a window over the
+    aggregated rows."""
     everything = Window.partitionBy()
-    return per_method.select(
-        "payment_method", "total_transactions",
-        r2_div(F.col("_revenue"), F.col("_n")).alias("avg_order_value"),
+    return per_method(facts).select(
+        "payment_method", F.col("_transactions").alias("total_transactions"),
+        r2_div(F.col("_revenue"), F.col("_amounts")).alias("avg_order_value"),
         r2(F.col("_revenue")).alias("total_revenue"),
-        r2_pct(F.col("total_transactions"), F.sum("total_transactions").over(everything))
+        r2_pct(F.col("_transactions"), F.sum("_transactions").over(everything))
         .alias("transaction_share_percent"))
 
 
@@ -154,18 +177,16 @@ def store_channel_performance(facts: DataFrame) -> DataFrame:
         r2_pct(F.col("_revenue"), F.sum("_revenue").over(everything)).alias("revenue_share_percent"))
 
 
-def per_customer(facts: DataFrame) -> DataFrame:
-    """Facts aggregated to one row per customer id (null ids dropped), the
+def per_customer(facts: DataFrame, *part: str) -> DataFrame:
+    """Facts or totals to one row per customer id (null ids dropped), the
     grain at which they meet the customer dimension."""
-    return facts.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("_transactions"),
-        money_sum("total_amount").alias("_revenue"),
-        F.count("total_amount").alias("_amounts"))
+    known = facts.where(F.col("customer_id").isNotNull())
+    return add_up(known, "customer_id", *part) or known.groupBy("customer_id", *part).agg(*_measures())
 
 
 def country_sales_performance(facts: DataFrame, customers: DataFrame) -> DataFrame:
     """Per customer country: buyers, transactions, mean order, revenue, shares
-    and the rank of the rounded revenue."""
+    and the rank of the rounded revenue, from facts or totals of :func:`per_customer`."""
     joined = per_customer(facts).join(customers.select("customer_id", "country"), "customer_id")
     per_country = joined.groupBy("country").agg(
         F.count(F.lit(1)).alias("total_customers"),

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shopledger import schemas
-from shopledger.plans import audit, customers, forecasts, landing_check, model, pricing, products, sales
+from shopledger.plans import audit, customers, forecasts, landing_check, model, pricing, products, recommend, sales
 from shopledger.plans.warehouse import Warehouse
 from shopledger.session import scratch_path
 
@@ -296,3 +296,9 @@ def churn_propensity(spark: SparkSession, folder: str) -> DataFrame:
     from shopledger.plans.churn import churn_scores
     wh = _wh(spark, folder)
     return churn_scores(wh.orders(), wh.customers())
+
+
+def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten products for every customer that they have not bought but are likely to want."""
+    wh = _wh(spark, folder)
+    return recommend.product_recommendations(_stored_orders(spark, folder, "customer_id", "product_id"), wh.customers(), wh.products())

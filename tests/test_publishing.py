@@ -77,3 +77,33 @@ def test_landed_files_are_checked_for_their_fields(spark):
         "good.json": ("", "", True), "empty.json": ("", "", True), "broken.json": (None, None, False),
         "partly.json": ("is_active", "Name,colour", False), "number.json": (fields, "", False)}
     assert checked.count() == 8
+
+
+def test_marts_from_monthly_totals_equal_marts_from_facts(spark, workdir):
+    """After each of several merges, with corrections and late sales, nothing is left from before."""
+    from shopledger.plans import products, sales, upkeep
+
+    warehouse, months = workdir + "/warehouse", [dt.date(2023, m, 5) for m in (1, 2, 3)]
+    steps = [[("T1", 1, 1, 10.0, months[0]), ("T2", 2, 1, 20.5, months[1]), ("T3", 1, 2, 5.25, None)],
+             [("T4", 2, 2, 7.0, months[2])],
+             [("T1", 2, 2, 11.0, months[1]), ("T2", None, 1, 2.0, months[1])]]
+    for step, data in enumerate(steps):
+        landed = LANDED + dt.timedelta(days=step)
+        orders = spark.createDataFrame([(f"o{step}.parquet", landed, k, c, "Cash", p, 1, "Online", amount, day, t)
+                                        for k, (t, c, p, amount, day) in enumerate(data)], schemas.ORDER_ROWS)
+        refresh.append_landings(spark, warehouse, "order", orders)
+        refresh.merge_pending(spark, warehouse, "order")
+        rebuilt = {name: upkeep.update_follower(spark, warehouse, name) for name in upkeep.FOLLOWERS}
+        assert all(r == [["2023-01", "2023-02", "undated"], ["2023-03"], ["2023-01", "2023-02"]][step] for r in rebuilt.values())
+        facts = refresh.star_table(spark, warehouse, "fact_orders")
+        totals = {name: upkeep.follower(spark, warehouse, name) for name in upkeep.FOLLOWERS}
+        people = spark.createDataFrame([(1, "DE"), (2, "FR")], "customer_id long, country string")
+        goods = spark.createDataFrame([(1, "Home"), (2, "Toys")], "product_id long, category string")
+        for build, name in ((sales.sales_yearly_summary, "month_totals"), (sales.sales_monthly_summary, "month_totals"),
+                            (sales.sales_monthly_seasonality, "month_totals"), (sales.payment_method_performance, "method_totals"),
+                            (lambda f: sales.country_sales_performance(f, people), "customer_totals"),
+                            (lambda f: products.category_revenue_share(f, goods), "product_totals")):
+            want = build(facts)
+            assert rows(build(totals[name]), *want.columns) == rows(want, *want.columns)
+        want = sales.sales_overview_by_day(facts)
+        assert rows(totals["overview"], *want.columns) == rows(want, *want.columns)
