@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shopledger import schemas
-from shopledger.plans import audit, customers, forecasts, landing_check, model, pricing, products, recommend, sales
+from shopledger.plans import audit, customers, forecasts, history, landing_check, model, pricing, products, recommend, sales
 from shopledger.plans.warehouse import Warehouse
 from shopledger.session import scratch_path
 
@@ -302,3 +302,13 @@ def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     """Ten products for every customer that they have not bought but are likely to want."""
     wh = _wh(spark, folder)
     return recommend.product_recommendations(_stored_orders(spark, folder, "customer_id", "product_id"), wh.customers(), wh.products())
+
+
+def customer_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each customer's record with the time it was valid."""
+    return history.customer_history(_wh(spark, folder).raw_customers(dedupe=False))
+
+
+def order_change_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Every change of the current order table, landing day by landing day."""
+    return history.order_change_feed(_wh(spark, folder).raw_orders(dedupe=False))

@@ -1,4 +1,4 @@
-"""Order landings as streams, with the daily sales overview kept current."""
+"""Order landings as streams, with the daily sales overview and alerts on lapsed customers kept current."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shopledger import schemas
 from shopledger.plans import tables
 from shopledger.plans.refresh import current_table
-from shopledger.plans.upkeep import published_overview, update_overview
+from shopledger.plans.upkeep import lapsed_customers, published_overview, update_alerts, update_overview
 from shopledger.session import scratch_path
 from shopledger.streaming.feeds import finish, start_ingest, start_merge
 
@@ -39,3 +39,11 @@ def streaming_sales_overview(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = _ingested(spark, folder)
     finish(start_merge(spark, warehouse, "order", then=lambda: update_overview(spark, warehouse)))
     return published_overview(spark, warehouse)
+
+
+def lapsed_customer_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest and merge order landings as streams, renewing the alerts on customers
+    without a purchase for over 90 days after every merged batch; returns the alerts."""
+    warehouse = _ingested(spark, folder)
+    finish(start_merge(spark, warehouse, "order", then=lambda: update_alerts(spark, warehouse)))
+    return lapsed_customers(spark, warehouse)
