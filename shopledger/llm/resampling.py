@@ -2,10 +2,9 @@
 
 Two bag-of-n-grams models over hashed words and word pairs are counted, one
 over all documents and one over target documents.  A document's log weight is
-the sum of its n-grams' log ratios, target to raw.  The raw model is scaled so
-that the median n-gram of the target has ratio one, and slight ratios and those
-within sampling noise count as one.  A typical target text then weighs about zero however long
-it is, and one with n-grams that the target avoids weighs less.
+the log ratio of its likelihoods under the two, target to raw.  A sum over all its
+n-grams would mostly measure its length, so the mean per n-gram is taken and
+every text weighs as much as one of ``TEXT_GRAMS``.
 
 Documents are then drawn without replacement by the Gumbel top-k rule: noise
 from a Gumbel distribution is added to every log weight, and the k largest stay.
@@ -29,12 +28,9 @@ BUCKETS = 1 << 20
 BLOCK = 1 << 12
 # Target documents the target model is counted on; all other counts cover every document.
 TARGET_SAMPLE = 50_000
-# Occurrences in the target sample that every n-gram is given in advance.
-PRIOR = 1.0
-# Standard deviations by which a count must differ from its expectation.
-NOISE = 4.0
-# Log ratios up to this size count as none; summed over a long text they would only measure its length.
-SLIGHT = 0.5
+# Occurrences that both models give every n-gram in advance, on the scale of the target's counts.
+PRIOR = 5.0
+TEXT_GRAMS = 300
 SEED = 7
 
 
@@ -68,13 +64,8 @@ def log_ratios(documents: DataFrame, target_ids: np.ndarray) -> np.ndarray:
         raw[at], target[at] = np.frombuffer(b["raw"], "<i8"), np.frombuffer(b["target"], "<i8")
     if not target.sum():
         return np.zeros(BUCKETS, np.float32)
-    share = target / np.maximum(raw, 1)
-    order = np.argsort(share, kind="stable")
-    middle = order[np.searchsorted(np.cumsum(target[order]), target.sum() / 2)]
-    expected = raw * share[middle]
-    ratio = np.log((target + PRIOR) / (expected + PRIOR))
-    clear = (np.abs(target - expected) > NOISE * np.sqrt(expected + 1)) & (np.abs(ratio) > SLIGHT)
-    return np.where(clear, ratio, 0).astype(np.float32)
+    expected = raw * (target.sum() / raw.sum())
+    return np.log((target + PRIOR) / (expected + PRIOR)).astype(np.float32)
 
 
 def _weigh(batches: Iterator[pa.RecordBatch], ratios) -> Iterator[pa.RecordBatch]:
@@ -82,9 +73,10 @@ def _weigh(batches: Iterator[pa.RecordBatch], ratios) -> Iterator[pa.RecordBatch
     for batch in batches:
         for at, stop in slices(batch.column(1)):
             codes, owner = word_grams(batch.column(1).slice(at, stop - at), BUCKETS)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).slice(at, stop - at), pa.array(np.bincount(owner, minlength=stop - at)),
-                 pa.array(np.bincount(owner, table[codes], stop - at).astype(np.float64))], ["doc_id", "n_grams", "log_weight"])
+            grams = np.bincount(owner, minlength=stop - at)
+            mean = np.bincount(owner, table[codes], stop - at) / np.maximum(grams, 1)
+            yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, stop - at), pa.array(grams), pa.array(TEXT_GRAMS * mean)],
+                                             ["doc_id", "n_grams", "log_weight"])
 
 
 def top(rows: DataFrame, key: str, ties: str, count: int) -> DataFrame:

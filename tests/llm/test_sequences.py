@@ -1,6 +1,7 @@
 """Mixing, packing, languages and resampling on small rows."""
 
 import os
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -172,6 +173,20 @@ def test_resampling_prefers_the_target(spark):
     assert resampling.resample(docs.limit(0), target, 0.5).count() == 0
 
 
+def test_weights_are_likelihood_ratios(spark):
+    texts = ["red Blue red", "blue green", "green green red grey", "grey", None, "", "red Blue red"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    grams = [(w := (t or "").lower().split()) + list(zip(w, w[1:])) for t in texts]
+    raw = Counter(g for d in grams for g in d)
+    target = Counter(g for k in (0, 1) for g in grams[k])
+    scale, prior = sum(target.values()) / sum(raw.values()), resampling.PRIOR
+    want = {k: resampling.TEXT_GRAMS * sum(np.log((target[g] + prior) / (raw[g] * scale + prior)) for g in d) / max(len(d), 1)
+            for k, d in enumerate(grams)}
+    found = resampling.resample(docs, docs.where("doc_id < 2").select("doc_id"), 1.0).collect()
+    assert {r.doc_id: r.n_grams for r in found} == {k: len(d) for k, d in enumerate(grams)}
+    assert {r.doc_id: r.log_weight for r in found} == pytest.approx(want, abs=1e-3)
+
+
 def test_top_is_exact_with_ties(spark):
     rows = spark.createDataFrame([(k, float(k % 7) - 3) for k in range(100)], "id long, weight double")
     want = sorted(((w, -k) for k, w in ((k, float(k % 7) - 3) for k in range(100))), reverse=True)
