@@ -35,6 +35,8 @@ BLOCK_WORDS = 64
 SHARD_SLOTS = 4096
 # Shards, or groups of them, among which one draw deals the slots of a source.
 DRAW_SHARDS = 4096
+# Shards whose slots one task lists.
+TASK_SHARDS = 64
 SEED = 20240501
 # A block is used at most this many times.
 MAX_PASSES = 2
@@ -77,7 +79,7 @@ def source_targets(sizes: DataFrame, weights: Iterable[float], volume: float, mo
                                (F.col("source_size") * F.lit(float(most))).alias("cap"))
     level, full = _share_level(weighted.where("source_size > 0 and weight > 0"), volume)
     target = F.when(F.col("weight") <= 0, 0.0).otherwise(F.least("cap", F.col("weight") * level)) if full else F.col("cap")
-    return weighted.select("source_key", "source_no", "source_size", target.alias("target"))
+    return weighted.select("source_key", "source_no", "source_size", target.alias("target")).checkpoint()
 
 
 def _share_level(sources: DataFrame, volume: float) -> tuple[float, bool]:
@@ -163,7 +165,7 @@ def shard_counts(targets: DataFrame, seed: int = SEED) -> DataFrame:
     while widths[-1] * DRAW_SHARDS < shards:
         widths.append(widths[-1] * DRAW_SHARDS)
     return reduce(lambda rows, width: rows.repartition("source_no", "shard").mapInPandas(partial(_draw, width=width, seed=seed), DEALT),
-                  reversed(widths), dealt).drop("shard_end")
+                  reversed(widths), dealt).drop("shard_end").repartition(-(-shards // TASK_SHARDS), "shard")
 
 
 def _permuted(index: np.ndarray, count: np.ndarray, key: np.ndarray) -> np.ndarray:
@@ -195,7 +197,7 @@ def _block_of(index: pd.Series, count: pd.Series, key: pd.Series) -> pd.Series:
 def _slots(targets: DataFrame, seed: int) -> DataFrame:
     """``(source_key, block, uses)``: the blocks the mix takes, each with its shard and slot, or two of them."""
     turn = F.floor(F.col("slot") / F.col("blocks"))
-    return (shard_counts(targets, seed).repartition("source_no", "shard")
+    return (shard_counts(targets, seed)
             .select("source_key", "source_no", "blocks", "shard",
                     F.explode(F.sequence("first", F.col("first") + F.col("slots") - 1)).alias("slot"))
             .select("source_key", "shard", "slot",
@@ -218,7 +220,8 @@ def mixed_ranges(sizes: DataFrame, targets: DataFrame, seed: int = SEED) -> Data
     held = (_positions(sizes)
             .withColumn("block", F.explode(F.sequence(F.floor(begin / BLOCK_WORDS), F.floor((end - 1) / BLOCK_WORDS))))
             .select("doc_id", "source_key", "block", (start - begin).alias("first_word"), (stop - start).alias("n_words")))
-    return held.join(_slots(targets, seed), ["source_key", "block"]).drop("block")
+    # Both sides grow with the corpus, however small they look when compressed.
+    return held.join(_slots(targets, seed).hint("merge"), ["source_key", "block"]).drop("block")
 
 
 def mix(documents: DataFrame, weights: Iterable[float] = (5, 2, 1), volume: float = 1.5, most: float = 2.0,
@@ -238,7 +241,7 @@ def mix(documents: DataFrame, weights: Iterable[float] = (5, 2, 1), volume: floa
              .agg(F.sum(F.col("n_words") * F.size("uses")).alias("taken"), F.min(F.array_min("uses.shard")).alias("first_shard"))
              .withColumnRenamed("doc_id", "_taken_id"))
     return (sizes.join(targets, "source_key")
-            .join(taken, F.col("doc_id") == F.col("_taken_id"), "left")
+            .join(taken.hint("merge"), F.col("doc_id") == F.col("_taken_id"), "left")
             .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"), "first_shard"))
 
 
@@ -270,7 +273,7 @@ def _mixed_texts(texts: pd.Series, ranges: pd.Series) -> pd.Series:
 
 def _with_texts(documents: DataFrame, ranges: DataFrame, doc_id: str) -> DataFrame:
     """``ranges`` with its document's whole row as ``row``, so that no column of the input can clash."""
-    return documents.select(F.struct("*").alias("row"), F.col(doc_id).alias("key")).join(ranges, F.col("key") == F.col("doc_id"))
+    return documents.select(F.struct("*").alias("row"), F.col(doc_id).alias("key")).join(ranges.hint("merge"), F.col("key") == F.col("doc_id"))
 
 
 def mix_texts(documents: DataFrame, weights: Iterable[float] = (5, 2, 1), volume: float = 1.5, most: float = 2.0,
