@@ -24,6 +24,7 @@ from shopledger.llm.grams import letter_trigrams, slices
 
 BUCKETS = 4096
 SAMPLE_PER_LANGUAGE = 500
+SAMPLE_PARTS = 8
 STEPS, DECAY = 400, 1e-3
 UNDETERMINED = "und"
 # Language codes by family; a code not listed is a family of its own.
@@ -91,9 +92,12 @@ def train(labelled: DataFrame, doc_id: str = "doc_id", text: str = "text", lang:
     """Learn from ``labelled``; rows without a language or a letter are ignored."""
     known = labelled.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.col(lang).alias("lang")).where(
         F.col("lang").isNotNull() & has_letter(F.col("text")))
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (known.select("doc_id", "lang").withColumn("place", F.row_number().over(order))
-              .where(F.col("place") <= SAMPLE_PER_LANGUAGE).select("doc_id"))
+    # First within parts of each language, so that the last choice is among a fixed number of rows.
+    chosen = known.select("doc_id", "lang", F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLE_PARTS)).alias("part"))
+    for groups in (["lang", "part"], ["lang"]):
+        order = Window.partitionBy(*groups).orderBy(F.xxhash64("doc_id"), "doc_id")
+        chosen = chosen.withColumn("place", F.row_number().over(order)).where(F.col("place") <= SAMPLE_PER_LANGUAGE)
+    chosen = chosen.select("doc_id")
     sample = (known.join(F.broadcast(chosen.distinct()), "doc_id", "left_semi").select("lang", "text")
               .mapInArrow(_frequencies, "lang string, frequencies binary").collect())
     if not sample:

@@ -31,7 +31,7 @@ READ_SCHEMA = ("record_id long, url string, record_type string, refers_to long,
 
 
 def resolve_revisits(captures: DataFrame, min_bytes: int = MIN_SHARED_BYTES) -> DataFrame:
-    """``(record_id, refers_to, refers_url)`` of every capture that repeats another's payload.
+    """``(record_id, payload_digest, refers_to, refers_url)`` of every capture that repeats another's payload.
 
     ``captures`` has ``record_id``, ``url``, ``payload_digest`` and
     ``payload_bytes``.  Of equal payloads of at least ``min_bytes`` the one
@@ -45,7 +45,7 @@ def resolve_revisits(captures: DataFrame, min_bytes: int = MIN_SHARED_BYTES) ->
                  .where(F.col("captures") > 1).select("payload_digest", "original"))
     return (heads.join(originals, "payload_digest")
             .where(F.col("record_id") != F.col("original.record_id"))
-            .select("record_id", F.col("original.record_id").alias("refers_to"), F.col("original.url").alias("refers_url")))
+            .select("record_id", "payload_digest", F.col("original.record_id").alias("refers_to"), F.col("original.url").alias("refers_url")))
 
 
 def _header_value(value: Column) -> Column:
@@ -79,21 +79,22 @@ def write_archives(captures: DataFrame, path: str, written_at: str, record_id: s
     """Write every capture to gzipped WARC files in the new folder ``path``.
 
     ``payload`` is a string; null counts as empty.  ``written_at`` is the
-    records' date, like ``2024-05-01T00:00:00Z``.  Ids must be distinct and
-    not null.  Null URLs are written empty, and an empty table gives a folder
+    records' date, like ``2024-05-01T00:00:00Z``.  A null id is an
+    error; captures that share an id are written each.  Null URLs are written empty, and an empty table gives a folder
     without records.  Other input columns are ignored.
     """
     body = F.coalesce(F.col(payload), F.lit(""))
-    plain = captures.select(F.col(record_id).cast("long").alias("record_id"), F.col(url).alias("url"), body.alias("body"),
+    known_id = F.coalesce(F.col(record_id).cast("long"), F.raise_error("a capture without an id cannot be archived").cast("long"))
+    plain = captures.select(known_id.alias("record_id"), F.col(url).alias("url"), body.alias("body"),
                             F.sha1(body.cast("binary")).alias("payload_digest"),
                             F.octet_length(body).cast("long").alias("payload_bytes"))
-    revisits = resolve_revisits(plain, min_bytes)
-    (plain.join(revisits, "record_id", "left").select(_record(written_at).alias("value"))
+    revisits = resolve_revisits(plain, min_bytes).dropDuplicates(["record_id", "payload_digest"])
+    (plain.join(revisits, ["record_id", "payload_digest"], "left").select(_record(written_at).alias("value"))
      .write.option("lineSep", RECORD_END).option("compression", "gzip").text(path))
 
 
 def _fields(stream: BinaryIO) -> dict[bytes, bytes]:
-    """The header fields up to the next empty line, by lower-case name; none at the end of the archive."""
+    """The header fields up to the next empty line, by lower-case name."""
     fields = {}
     while line := stream.readline().rstrip(b"\r\n"):
         name, _, value = line.partition(b":")
@@ -103,7 +104,9 @@ def _fields(stream: BinaryIO) -> dict[bytes, bytes]:
 
 def _parsed(archive: BinaryIO) -> Iterator[tuple]:
     """Every record of one archive, found by the lengths in the headers."""
-    while head := _fields(archive):
+    # The line that names the format version starts a record; without one, the archive has ended.
+    while archive.readline():
+        head = _fields(archive)
         block = BytesIO(archive.read(int(head[b"content-length"])))
         http = _fields(block)
         archive.read(len(RECORD_END))

@@ -3,6 +3,7 @@
 import hashlib
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from shopledger.llm import chat, neighbours, warc
@@ -34,6 +35,16 @@ def test_layouts_are_recognised_and_read_back(spark):
     assert rows[1].formatted.count("<|im_end|>") == 2
 
 
+def test_archives_keep_captures_that_share_an_id_and_refuse_null_ids(spark, workdir):
+    long = "x" * 2000
+    frame = spark.createDataFrame([(1, "a", long), (1, "a", long), (2, "b", long), (1, "c", "other")], "page_id long, url string, html string")
+    warc.write_archives(frame, workdir + "/out", "2024-01-01T00:00:00Z", "page_id", "url", "html")
+    found = sorted((r.record_id, r.record_type, r.url) for r in warc.read_archives(spark, workdir + "/out").collect())
+    assert found == [(1, "response", "c"), (1, "revisit", "a"), (1, "revisit", "a"), (2, "response", "b")]
+    with pytest.raises(Exception, match="without an id"):
+        warc.write_archives(frame.selectExpr("null as page_id", "url", "html"), workdir + "/bad", "2024-01-01T00:00:00Z", "page_id", "url", "html")
+
+
 def test_archives_store_equal_payloads_once(spark, workdir):
     long = "ü" * 600
     pages = [(1, "http://a/", long), (2, "http://a b\n/", long), (3, None, "small"), (4, "http://c/", "small"), (5, "d", None),
