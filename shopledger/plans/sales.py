@@ -19,6 +19,10 @@ from shopledger.functions.money import as_double, money_sum, r2, r2_div, r2_pct,
 from shopledger.plans.model import dim_date
 
 
+# Divisible by every number of years up to twenty.
+COMMON_YEARS = 232_792_560
+
+
 def add_up(totals: DataFrame, *keys: str) -> DataFrame | None:
     """Totals of parts of the facts summed by key; null for facts, which have no ``_transactions``."""
     if "_transactions" not in totals.columns:
@@ -118,14 +122,16 @@ def sales_monthly_seasonality(facts: DataFrame) -> DataFrame:
     """Mean revenue of each calendar month over the years it sold in, its
     share of the sum of those means, and the rank of the rounded share.
     Takes facts or totals of :func:`per_month`."""
+    years = F.count(F.lit(1))
     per_calendar_month = per_month(facts).groupBy(F.col("month_number").alias("month")).agg(
-        (as_double(F.sum("_revenue")) / F.count(F.lit(1))).alias("average_monthly_revenue"))
+        (as_double(F.sum("_revenue")) / years).alias("average_monthly_revenue"),
+        # The mean as an exact multiple of a fraction that all months share.
+        (F.sum("_revenue").cast("decimal(26,2)") * F.floor(F.lit(COMMON_YEARS) / years).cast("decimal(10,0)")).alias("_mean"))
     # At most twelve rows: a window over all of them is cheap.
     everything = Window.partitionBy()
     shares = per_calendar_month.withColumn(
         "percentage_revenue",
-        F.round(F.col("average_monthly_revenue") * 100
-                / F.sum("average_monthly_revenue").over(everything), 2))
+        r2_pct(F.col("_mean"), F.sum("_mean").over(everything)))
     return shares.select(
         _month_name("month"), "average_monthly_revenue", "percentage_revenue",
         F.rank().over(Window.orderBy(F.col("percentage_revenue").desc()))
