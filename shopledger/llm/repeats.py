@@ -153,12 +153,13 @@ def repeated_units(documents: DataFrame, doc_id: str = "doc_id", text: str = "te
 
     Units are dealt out by digest once.  Both the search for the first place of
     each digest and the join with it read that one shuffle, for which both use all
-    columns and the first place takes the digest along under another name.  A unit that overlaps the
-    first place of its digest stays.  A text null, empty or without long enough
-    units has no ranges, and neither has a document without an id.
+    columns and the same filter, and the first place takes the digest along under
+    another name.  A unit that overlaps the first place of its digest stays.  A
+    text null, empty or without long enough units has no ranges, and neither has a
+    document without an id.
     """
     found = (documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-             .mapInArrow(_unit_batches, UNIT_SCHEMA).repartition("digest"))
+             .mapInArrow(_unit_batches, UNIT_SCHEMA).where(F.col("digest").isNotNull()).repartition("digest"))
     first = (found.groupBy("digest")
              .agg(F.min(F.struct("doc_id", "start", "stop", "again")).alias("first"), F.count(F.lit(1)).alias("places"))
              .where(F.col("places") > 1).select(F.col("digest").alias("repeated"), "first"))
