@@ -158,8 +158,10 @@ def repeated_units(documents: DataFrame, doc_id: str = "doc_id", text: str = "te
     text null, empty or without long enough units has no ranges, and neither has a
     document without an id.
     """
+    # The joins here and by document would else add these filters to one side only.
+    filled = F.col("doc_id").isNotNull() & F.col("digest").isNotNull()
     found = (documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-             .mapInArrow(_unit_batches, UNIT_SCHEMA).where(F.col("digest").isNotNull()).repartition("digest"))
+             .mapInArrow(_unit_batches, UNIT_SCHEMA).where(filled).repartition("digest"))
     first = (found.groupBy("digest")
              .agg(F.min(F.struct("doc_id", "start", "stop", "again")).alias("first"), F.count(F.lit(1)).alias("places"))
              .where(F.col("places") > 1).select(F.col("digest").alias("repeated"), "first"))
