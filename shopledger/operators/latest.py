@@ -1,12 +1,13 @@
 """Latest version per key, and an upsert that is safe to replay.
 
-The latest-version pick is ``row_number() = 1`` per key: Spark plans it with
-a partial ``WindowGroupLimit`` before the shuffle, so each map task keeps at
-most one row per key (a hot key or a pile of copies shrinks map-side), and
-columns the consumer never reads are pruned down to the Parquet scan.  The
-upsert is an aggregation (``max_by`` over a landing-order struct), combined
-map-side as well.  Identical copies of a row give the same winner, so
-callers need not remove copies first.
+The latest-version pick is ``row_number() = 1`` per key over rows dealt by key
+first.  Few keys have several versions within one scan task, so a sort there
+would cost the memory of a whole scan task and drop next to nothing; dealt rows
+are sorted once, in many small tasks, by a hash of the key before the key: text
+keys that all begin alike are slow to compare.  Columns the consumer never
+reads are pruned down to the Parquet scan.  The upsert picks in the same way
+from old and new versions together.  Identical copies of a row give the same
+winner, so callers need not remove copies first.
 """
 
 from __future__ import annotations
@@ -15,10 +16,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def latest_by_key(df: DataFrame, key: str, order_cols: list[str], keep_cols: list[str]) -> DataFrame:
-    """One row per non-null ``key``: the row that sorts last by ``order_cols``."""
-    newest_first = Window.partitionBy(key).orderBy(*[F.col(c).desc() for c in order_cols])
-    return (df.where(F.col(key).isNotNull())
+def latest_by_key(df: DataFrame, key: str, order_cols: list[str], keep_cols: list[str], within: tuple[str, ...] = ()) -> DataFrame:
+    """One row per non-null ``key`` and value of ``within``: the row that sorts last by ``order_cols``.
+
+    The result stays dealt by ``key``, so that windows and joins on it need no further shuffle."""
+    newest_first = Window.partitionBy(F.xxhash64(key), key, *within).orderBy(*[F.col(c).desc() for c in order_cols])
+    return (df.where(F.col(key).isNotNull()).repartition(key)
             .withColumn("_newest", F.row_number().over(newest_first))
             .where(F.col("_newest") == 1)
             .select(*keep_cols))
@@ -45,13 +48,14 @@ def upsert(target: DataFrame, changes: DataFrame, key: str, order_cols: list[str
            .select(*cols).withColumn("_side", F.lit(1)))
     both = old.unionByName(new)
     keyed = both.where(F.col(key).isNotNull())
-    payload = F.struct(*[F.col(c) for c in cols])
-    ordering = F.struct(*[F.col(c) for c in order_cols], F.col("_side"))
-    merged = (keyed.groupBy(key)
-              .agg(F.max_by(payload, ordering).alias("_row"),
-                   F.max(F.col("_side") == 1).alias("_in_source"),
-                   F.max(F.col("_side") == 0).alias("_in_target"))
-              .select("_row.*", "_in_source", "_in_target"))
+    # All three columns look at the rows of a key in one order, so that rows are sorted once.
+    newest_first = Window.partitionBy("_hash", key).orderBy(*[F.col(c).desc() for c in [*order_cols, "_side"]])
+    versions = newest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    merged = (keyed.repartition(key).withColumn("_hash", F.xxhash64(key))
+              .select(*cols, F.row_number().over(newest_first).alias("_newest"),
+                      F.max("_side").over(versions).alias("_last_side"), F.min("_side").over(versions).alias("_first_side"))
+              .where(F.col("_newest") == 1)
+              .select(*cols, (F.col("_last_side") == 1).alias("_in_source"), (F.col("_first_side") == 0).alias("_in_target")))
     if null_keys_insert:
         loose = (both.where(F.col(key).isNull())
                  .withColumn("_in_source", F.col("_side") == 1)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shopledger import run, schemas
 from shopledger.operators.latest import merge_counts, upsert
 from shopledger.plans import audit, publish, refresh, sales, tables
-from shopledger.plans.warehouse import Warehouse, current_orders, current_products
+from shopledger.plans.warehouse import Warehouse, clean_orders, current_orders, current_products
 from shopledger.plans.upkeep import published_overview, update_overview
 from shopledger.streaming import feeds
 from shopledger.streaming import orders as streams
@@ -163,3 +163,16 @@ def test_published_marts_answer_by_name(spark, workdir):
     revenue = spark.sql("select sum(revenue) from category_revenue_share").first()[0]
     batch = run.category_revenue_share(spark, sf("sf0.001")).agg(F.sum("revenue")).first()[0]
     assert abs(revenue - batch) < 0.01
+
+
+def test_picking_versions_sorts_no_whole_scan(spark):
+    def sorts_below_shuffle(df):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        return plan.count("Sort ["), "Sort [" in plan[plan.index("Exchange "):]
+
+    wh = Warehouse(spark, sf("sf0.001"))
+    assert sorts_below_shuffle(wh.orders()) == (1, False)
+    changes = clean_orders(wh.raw_orders(dedupe=False))
+    target = changes.withColumn("last_updated_timestamp", F.localtimestamp()).limit(0)
+    merged = upsert(spark.createDataFrame([], target.schema), changes, "transaction_id", schemas.LANDING_ORDER, F.localtimestamp())
+    assert sorts_below_shuffle(merged) == (1, False)
