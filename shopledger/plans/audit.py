@@ -11,7 +11,7 @@ from shopledger.functions.money import as_double, money, money_sum
 from shopledger.plans.warehouse import (Warehouse, clean_customers, clean_orders, clean_products,
                                         passes_order_rules)
 from shopledger.sources.customers import parse_customer_lines
-from shopledger.sources.landing import is_selected, select_files
+from shopledger.sources.landing import distinct_records, is_selected, select_files
 from shopledger.sources.products import product_outcomes
 
 ORDER = schemas.LANDING_ORDER
@@ -63,7 +63,7 @@ def landing_preview(wh: Warehouse, n: int = 10, file_name: str | None = None) ->
                         (F.col("_pos") + 1).cast("bigint").alias("record_no"),
                         F.to_json("_e").alias("record")))
 
-    rows = pick(wh.feed("order")).dropDuplicates(["file_name", "landed_at", "file_row"])
+    rows = distinct_records(pick(wh.feed("order")), "file_row")
     first_rows = Window.partitionBy("file_name", "landed_at").orderBy("file_row")
     order_fields = F.struct(*[f.name for f in schemas.ORDER_FIELDS])
     orders = (rows.withColumn("_rn", F.row_number().over(first_rows)).where(F.col("_rn") <= n)

@@ -44,3 +44,21 @@ def is_selected(entity: str, file_name: Column | None = None) -> Column:
 
 def select_files(df: DataFrame, entity: str) -> DataFrame:
     return df.where(is_selected(entity))
+
+
+def distinct_records(rows: DataFrame, number: str) -> DataFrame:
+    """``rows`` with one row per landing and record ``number``, where a feed has announced a landing again.
+
+    Only landings that hold a number twice are shuffled.  To find them, the numbers
+    of a landing are marked in words of 64 bits, which hold fewer marks than rows if
+    one comes twice.  Landings go by a hash here; one that shares it with a repeated
+    landing is merely checked too."""
+    tagged = rows.withColumn("_landing", F.xxhash64(*LANDING_KEY))
+    mark = F.expr(f"shiftleft(1L, cast({number} & 63 as int))")
+    repeated = F.broadcast(
+        tagged.groupBy("_landing", F.shiftright(number, 6).alias("_word"))
+        .agg(F.count(F.lit(1)).alias("_rows"), F.bit_count(F.bit_or(mark)).alias("_marks"))
+        .where(F.col("_rows") > F.coalesce("_marks", F.lit(0))).select("_landing").distinct())
+    once = tagged.join(repeated, "_landing", "left_anti")
+    again = tagged.join(repeated, "_landing", "left_semi").dropDuplicates([*LANDING_KEY, number])
+    return once.unionByName(again).drop("_landing")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopledger import schemas
-from shopledger.sources.landing import select_files
+from shopledger.sources.landing import distinct_records, select_files
 
 
 def order_rows(rows: DataFrame, loaded_at=None, dedupe: bool = True) -> DataFrame:
@@ -17,7 +17,7 @@ def order_rows(rows: DataFrame, loaded_at=None, dedupe: bool = True) -> DataFram
     """
     df = select_files(rows, "order")
     if dedupe:
-        df = df.dropDuplicates(["file_name", "landed_at", "file_row"])
+        df = distinct_records(df, "file_row")
     ts = F.localtimestamp() if loaded_at is None else F.lit(loaded_at).cast("timestamp_ntz")
     return df.select(
         *[F.col(f.name).cast(f.dataType) for f in schemas.ORDER_FIELDS],
