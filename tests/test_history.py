@@ -67,3 +67,8 @@ def test_alerts_without_return_are_the_inactive_buyers(spark):
     bound = F.date_sub(F.lit(facts.agg(F.max("transaction_date")).first()[0]), 90)
     inactive = facts.where("customer_id is not null").groupBy("customer_id").agg(F.max("transaction_date").alias("d")).where(F.col("d") < bound)
     assert rows(alerts.where("returned_on is null"), "customer_id", "last_purchase") == rows(inactive, "customer_id", "d")
+
+
+def test_change_feed_shuffles_orders_once(spark):
+    plan = run.order_change_feed(spark, sf("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1

@@ -35,5 +35,5 @@ def test_landing_scans_prune_columns(spark):
     read = [line for line in plan.splitlines() if line.startswith("ReadSchema")]
     assert read and all("store_type" not in line and "payment_method" not in line for line in read)
     assert "StringEndsWith(file_name,.parquet)" in plan
-    # The latest-version pick keeps one row per key in each map task before the shuffle.
+    # The latest-version pick drops older versions as soon as the rows of a key are sorted.
     assert "WindowGroupLimit" in plan
