@@ -103,10 +103,14 @@ def load_audit_by_file(wh: Warehouse) -> DataFrame:
 
 def order_correction_log(raw_orders: DataFrame, current: DataFrame) -> DataFrame:
     """Transactions sent in two or more different versions: first and last
-    landing, first and last amount, and the amount now current."""
+    landing, first and last amount, and the amount now current.
+
+    Rows are dealt by transaction once, before any is compared: few repeat within
+    a scan task, so a sort there would cost its whole size and drop next to nothing."""
     version = F.struct(*[f.name for f in schemas.ORDER_FIELDS])
     ordering = F.struct(*ORDER)
-    per_txn = raw_orders.where(F.col("transaction_id").isNotNull()).groupBy("transaction_id").agg(
+    dealt = raw_orders.where(F.col("transaction_id").isNotNull()).repartition("transaction_id")
+    per_txn = dealt.groupBy("transaction_id").agg(
         F.count_distinct(version).alias("versions"),
         F.min("landed_at").alias("first_landed_at"),
         F.max("landed_at").alias("last_landed_at"),

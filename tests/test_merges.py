@@ -176,3 +176,10 @@ def test_picking_versions_sorts_no_whole_scan(spark):
     target = changes.withColumn("last_updated_timestamp", F.localtimestamp()).limit(0)
     merged = upsert(spark.createDataFrame([], target.schema), changes, "transaction_id", schemas.LANDING_ORDER, F.localtimestamp())
     assert sorts_below_shuffle(merged) == (1, False)
+
+
+def test_correction_log_deals_raw_rows_once(spark):
+    plan = run.order_correction_log(spark, sf("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    # One shuffle of the raw rows and one of the current orders, neither after a sort of whole scans.
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert not any("Sort" in below for below in plan.split("Exchange hashpartitioning")[2:])
