@@ -183,3 +183,16 @@ def test_correction_log_deals_raw_rows_once(spark):
     # One shuffle of the raw rows and one of the current orders, neither after a sort of whole scans.
     assert plan.count("Exchange hashpartitioning") == 2
     assert not any("Sort" in below for below in plan.split("Exchange hashpartitioning")[2:])
+
+
+def test_merge_stores_rows_in_landing_order(spark, workdir):
+    # Made-up orders of one month; their ids are in another order than they landed.
+    changes = spark.range(200).selectExpr(
+        "concat('T', id * 7919 % 200) transaction_id", "id customer_id", "id product_id", "1L quantity", "'Online' store_type",
+        "5.0D total_amount", "date '2024-01-05' transaction_date", "'Cash' payment_method",
+        "timestamp_ntz '2024-01-05' + make_dt_interval(0, 0, cast(id as int)) landed_at", "'Order/a.parquet' source_file_name",
+        "id source_file_row_number")
+    refresh.merge_changes(spark, f"{workdir}/order", "order", changes, "u1", ["r1"])
+    stored = spark.read.parquet(f"{workdir}/order/rows")
+    landed = [r[0] for r in stored.coalesce(1).select("source_file_row_number").collect()]
+    assert landed == list(range(200))
