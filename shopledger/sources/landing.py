@@ -60,5 +60,7 @@ def distinct_records(rows: DataFrame, number: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("_rows"), F.bit_count(F.bit_or(mark)).alias("_marks"))
         .where(F.col("_rows") > F.coalesce("_marks", F.lit(0))).select("_landing").distinct())
     once = tagged.join(repeated, "_landing", "left_anti")
-    again = tagged.join(repeated, "_landing", "left_semi").dropDuplicates([*LANDING_KEY, number])
+    # Dealt first: removing copies within a scan task would sort all that it has read.
+    again = (tagged.join(repeated, "_landing", "left_semi").repartition(*LANDING_KEY, number)
+             .dropDuplicates([*LANDING_KEY, number]))
     return once.unionByName(again).drop("_landing")
