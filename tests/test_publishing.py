@@ -1,6 +1,7 @@
 """Published marts: written again only after a merge, read by name, and answering the headline questions."""
 
 import datetime as dt
+import threading
 
 from pyspark.sql import functions as F
 
@@ -40,6 +41,20 @@ def test_marts_are_written_again_only_after_a_merge(spark, workdir):
     assert rows(spark.sql("select * from country_sales_performance"), "country", "total_revenue") == [("DE", 50.0), ("FR", 30.0)]
 
 
+def test_marts_are_built_side_by_side(spark, workdir, monkeypatch):
+    land(spark, workdir + "/landing", [("T1", 1, 10.0)])
+    refresh.refresh(spark, workdir + "/landing", workdir + "/warehouse")
+    both = threading.Barrier(2, timeout=60)
+
+    def build(name):
+        both.wait()
+        return spark.range(3)
+
+    monkeypatch.setattr(publish, "mart_builders", lambda *_: {n: lambda n=n: build(n) for n in ("rfm_segmentation", "demand_forecast")})
+    found = publish.publish(spark, workdir + "/warehouse", ["rfm_segmentation", "demand_forecast"])
+    assert [(r["mart"], r["rows"]) for r in found.collect()] == [("rfm_segmentation", 3), ("demand_forecast", 3)]
+
+
 def test_channel_price_refund_and_forecast_marts_are_published(spark, workdir):
     names = ["store_channel_performance", "product_price_history", "price_realization", "refund_rate_by_product",
              "customer_lifetime_value", "demand_forecast"]
