@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from shopledger import run, schemas
 from shopledger.operators.latest import merge_counts, upsert
-from shopledger.plans import audit, publish, refresh, sales, tables
+from shopledger.operators.placement import order_part
+from shopledger.plans import audit, publish, refresh, sales, tables, upkeep
 from shopledger.plans.warehouse import Warehouse, clean_orders, current_orders, current_products
 from shopledger.plans.upkeep import published_overview, update_overview
 from shopledger.streaming import feeds
@@ -196,3 +197,36 @@ def test_merge_stores_rows_in_landing_order(spark, workdir):
     stored = spark.read.parquet(f"{workdir}/order/rows")
     landed = [r[0] for r in stored.coalesce(1).select("source_file_row_number").collect()]
     assert landed == list(range(200))
+
+
+def test_loading_deals_no_rows_by_landing(spark, workdir, monkeypatch):
+    written, real = {}, tables.write_unit
+
+    def recording(df, table, part, unit):
+        written[part] = df
+        real(df, table, part, unit)
+
+    monkeypatch.setattr(tables, "write_unit", recording)
+    assert refresh.load_new_landings(spark, sf("sf0.001"), workdir, "order")[0] > 0
+    plan = written["rows"]._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join Left" in line]
+    # Rows meet the few landings that came twice, and not the log of all landings.
+    assert joins and all("_landing" in line for line in joins)
+
+
+def test_totals_by_customer_are_shuffled_once(spark, workdir, monkeypatch):
+    refresh.load_new_landings(spark, sf("sf0.001"), workdir, "order")
+    refresh.merge_pending(spark, workdir, "order")
+    plans, real = [], tables.write_parts
+
+    def recording(df, table, unit, gathered=False):
+        plans.append((df._jdf.queryExecution().executedPlan().toString(), gathered))
+        real(df, table, unit, gathered)
+
+    monkeypatch.setattr(tables, "write_parts", recording)
+    for name in ("purchase_days",):
+        upkeep.update_follower(spark, workdir, name)
+        facts = Warehouse(spark, sf("sf0.001")).orders().withColumn("part", order_part())
+        want, got = upkeep.FOLLOWERS[name](facts).drop("part"), upkeep.follower(spark, workdir, name)
+        assert rows(got, *want.columns) == rows(want, *want.columns)
+    assert [(plan.count("Exchange "), gathered) for plan, gathered in plans] == [(1, True)]
