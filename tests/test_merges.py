@@ -224,9 +224,9 @@ def test_totals_by_customer_are_shuffled_once(spark, workdir, monkeypatch):
         real(df, table, unit, gathered)
 
     monkeypatch.setattr(tables, "write_parts", recording)
-    for name in ("purchase_days",):
+    for name in ("purchase_days", "customer_totals"):
         upkeep.update_follower(spark, workdir, name)
         facts = Warehouse(spark, sf("sf0.001")).orders().withColumn("part", order_part())
         want, got = upkeep.FOLLOWERS[name](facts).drop("part"), upkeep.follower(spark, workdir, name)
         assert rows(got, *want.columns) == rows(want, *want.columns)
-    assert [(plan.count("Exchange "), gathered) for plan, gathered in plans] == [(1, True)]
+    assert [(plan.count("Exchange "), gathered) for plan, gathered in plans] == [(1, True), (1, True)]
